@@ -18,6 +18,16 @@ from pyspark.sql import functions as F
 _UNBOUNDED = Window.unboundedPreceding
 
 
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where nulls match nulls; the right side's key columns are dropped."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def prefix_sums(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -48,7 +58,7 @@ def prefix_sums(
         *[F.coalesce(F.sum(f"{n}_part").over(earlier), F.lit(0)).alias(f"{n}_offset") for n in names],
         *[F.sum(f"{n}_part").over(whole).alias(f"{n}_total") for n in names],
     )
-    out = local.join(parts, [*group_cols, "_pid"])
+    out = join_on(local, parts, [*group_cols, "_pid"])
     return out.select(
         *df.columns,
         *[(F.col(f"{n}_local") + F.col(f"{n}_offset")).alias(f"{n}_before") for n in names],
@@ -86,7 +96,7 @@ def average_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str) -> D
         F.col("_cnt_before").alias("n_below"),
         F.col("_cnt_total").alias("group_n"),
     )
-    out = df.join(stats, [*group_cols, value_col])
+    out = join_on(df, stats, [*group_cols, value_col])
     return out.withColumn("avg_rank", F.col("n_below") + (F.col("n_tied") + 1) / 2.0)
 
 
