@@ -278,6 +278,12 @@ def pool_bags(scored: DataFrame) -> DataFrame:
     Only per-bucket partial states are shuffled.
     """
     partials = scored.select("fold", "slide_id", "a", "h").mapInArrow(_pool_partials, _PARTIAL_SCHEMA)
+    return merge_pool_partials(partials)
+
+
+def merge_pool_partials(partials: DataFrame) -> DataFrame:
+    """Merge partial softmax states (n, m = running max, s = Σexp(a − m), v = Σexp(a − m)·h)
+    per (fold, slide, branch) into the pooled embedding."""
     keys = ["fold", "slide_id", "branch"]
     w = Window.partitionBy(*keys)
     scaled = partials.withColumn("_top", F.max("m").over(w)).withColumn("_c", F.exp(F.col("m") - F.col("_top")))
