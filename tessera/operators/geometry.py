@@ -4,10 +4,10 @@ Rings are ``points array<struct<x int, y int>>`` in level-0 pixels, closed
 from the last vertex to the first. Products are computed in 64-bit integers
 or doubles, never 32-bit.
 
-Point-in-ring is a banded equi-join: ring edges are exploded into the
-horizontal bands (``BAND`` pixels high) their y-range touches, probe points
-are keyed by their band, and the join on (slide, region, band) pairs every
-probe only with the edges near its row. Crossing parity uses a half-open
+Point-in-ring is a row equi-join: probe points lie on a lattice of rows
+(a patch grid and its probe offsets), ring edges are exploded to the lattice
+rows their y-range touches, and the join on (slide, region, row) pairs every
+probe only with the edges crossing or touching its row. Crossing parity uses a half-open
 rule and an exact integer cross product; a probe on an edge is reported
 separately, so callers choose "inside or on" or "strictly inside".
 """
@@ -17,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BAND = 256
-
 
 def unique_rings(contours: DataFrame) -> DataFrame:
     """One row per (slide, region, ring); stored copies are dropped."""
@@ -84,10 +82,14 @@ def distinct_point_count(points: Column) -> Column:
     return F.size(F.array_distinct(points))
 
 
-def ring_edges(rings: DataFrame, band: int = BAND) -> DataFrame:
-    """Edges of every ring, exploded to the bands their y-range touches.
+def ring_edges(rings: DataFrame, step: int, origins: DataFrame | None = None, origin: int = 0) -> DataFrame:
+    """Edges of every ring, exploded to the probe rows their y-range touches.
 
-    Returns ``slide_id, region_id, ring_id, band, x1, y1, x2, y2`` (long).
+    Probe rows form a lattice y = oy + step·j; ``oy`` comes per region from
+    ``origins`` (``slide_id, region_id, oy``) or is the constant ``origin``.
+    An edge yields one row per lattice row in [min y, max y], so a probe only
+    meets the edges that reach its own row. Returns ``slide_id, region_id,
+    ring_id, row, x1, y1, x2, y2`` (long).
     """
     pts = F.col("points")
     pairs = F.arrays_zip(pts.alias("a"), _next_points(pts).alias("b"))
@@ -100,31 +102,52 @@ def ring_edges(rings: DataFrame, band: int = BAND) -> DataFrame:
         F.col("e.b.x").cast("long").alias("x2"),
         F.col("e.b.y").cast("long").alias("y2"),
     )
-    lo = F.floor(F.least("y1", "y2") / band)
-    hi = F.floor(F.greatest("y1", "y2") / band)
-    return edges.withColumn("band", F.explode(F.sequence(lo, hi)))
-
-
-def probe_rings(probes: DataFrame, edges: DataFrame, probe_key, band: int = BAND) -> DataFrame:
+    if origins is not None:
+        edges = edges.join(origins.select("slide_id", "region_id", F.col("oy").cast("long")), ["slide_id", "region_id"])
+    else:
+        edges = edges.withColumn("oy", F.lit(origin).cast("long"))
+    lo = F.least("y1", "y2")
+    hi = F.greatest("y1", "y2")
+    first = F.col("oy") + F.ceil((lo - F.col("oy")) / step).cast("long") * step
+    last = F.col("oy") + F.floor((hi - F.col("oy")) / step).cast("long") * step
+    edges = edges.filter(first <= last).withColumn("row", F.explode(F.sequence(first, last, F.lit(step).cast("long"))))
+    return edges.drop("oy")
+
+
+def probe_rings(probes: DataFrame, edges: DataFrame, probe_key, keep_all: bool = False) -> DataFrame:
     """Test probe points against every ring of their (slide, region).
 
-    ``probes`` has ``slide_id, region_id, px, py`` and the columns in
-    ``probe_key``. Returns one row per (probe, ring) whose edges reach the
-    probe's row, with ``on_edge`` and ``inside`` (odd crossing count, not
-    counting the boundary). A probe with no row for a ring is outside it.
+    ``probes`` has ``slide_id, region_id, px, py`` (py on the edges' row
+    lattice) and the columns in ``probe_key``. Edges are first gathered per
+    (ring, row) — a ring crosses a row a bounded number of times — and each
+    probe is joined once per ring that reaches its row, then tested against
+    that short list. Returns one row per (probe, ring) with ``on_edge`` and
+    ``inside`` (odd crossing count, not counting the boundary). A probe with
+    no row for a ring is outside it; with ``keep_all`` such probes are kept
+    with a null ring and both flags false.
     """
-    keyed = probes.withColumn("band", F.floor(F.col("py") / band))
-    joined = keyed.join(edges, ["slide_id", "region_id", "band"])
-    joined = joined.filter((F.col("py") >= F.least("y1", "y2")) & (F.col("py") <= F.greatest("y1", "y2")))
+    per_row = edges.groupBy("slide_id", "region_id", "ring_id", "row").agg(
+        F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("_edges")
+    )
+    keyed = probes.withColumn("row", F.col("py").cast("long"))
+    joined = keyed.join(per_row, ["slide_id", "region_id", "row"], "left" if keep_all else "inner")
+    joined = joined.withColumn("_edges", F.coalesce("_edges", F.array().cast(per_row.schema["_edges"].dataType)))
     px, py = F.col("px").cast("long"), F.col("py").cast("long")
-    x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
-    cross = (x2 - x1) * (py - y1) - (px - x1) * (y2 - y1)
-    on_edge = (cross == 0) & (px >= F.least(x1, x2)) & (px <= F.greatest(x1, x2))
-    # Half-open rule: the edge counts when py is in [low y, high y) and it crosses right of px.
-    upward = (y1 <= py) & (py < y2) & (cross > 0)
-    downward = (y2 <= py) & (py < y1) & (cross < 0)
-    per = joined.groupBy("slide_id", "region_id", "ring_id", *probe_key).agg(
-        F.bool_or(on_edge).alias("on_edge"),
-        F.sum(F.when(upward | downward, 1).otherwise(0)).alias("_crossings"),
+
+    def cross(e):
+        return (e["x2"] - e["x1"]) * (py - e["y1"]) - (px - e["x1"]) * (e["y2"] - e["y1"])
+
+    def on_edge(e):
+        return (cross(e) == 0) & (px >= F.least(e["x1"], e["x2"])) & (px <= F.greatest(e["x1"], e["x2"]))
+
+    def crosses(e):
+        # Half-open rule: the edge counts when py is in [low y, high y) and it crosses right of px.
+        up = (e["y1"] <= py) & (py < e["y2"]) & (cross(e) > 0)
+        down = (e["y2"] <= py) & (py < e["y1"]) & (cross(e) < 0)
+        return up | down
+
+    return joined.select(
+        "slide_id", "region_id", "ring_id", *probe_key,
+        F.exists("_edges", on_edge).alias("on_edge"),
+        ((F.size(F.filter("_edges", crosses)) % 2) == 1).alias("inside"),
     )
-    return per.withColumn("inside", (F.col("_crossings") % 2) == 1).drop("_crossings")

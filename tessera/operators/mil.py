@@ -287,15 +287,22 @@ def merge_pool_partials(partials: DataFrame) -> DataFrame:
     keys = ["fold", "slide_id", "branch"]
     w = Window.partitionBy(*keys)
     scaled = partials.withColumn("_top", F.max("m").over(w)).withColumn("_c", F.exp(F.col("m") - F.col("_top")))
-    scalars = scaled.groupBy(*keys).agg(
-        F.sum("n").alias("n_patches"),
-        F.first("_top").alias("a_max"),
-        F.sum(F.col("s") * F.col("_c")).alias("a_sumexp"),
+    # One chain: vector elements are exploded and the scalar sums ride on element 0,
+    # so the partials are computed once.
+    parts = scaled.select(*keys, "_top", "_c", "n", "s", F.posexplode("v").alias("j", "vj"))
+    first = F.col("j") == 0
+    per_j = parts.groupBy(*keys, "j").agg(
+        F.sum(F.col("vj") * F.col("_c")).alias("vj"),
+        F.sum(F.when(first, F.col("s") * F.col("_c"))).alias("_s"),
+        F.sum(F.when(first, F.col("n"))).alias("_n"),
+        F.max("_top").alias("_top"),
+    )
+    pooled = per_j.groupBy(*keys).agg(
+        F.sum("_n").alias("n_patches"),
+        F.max("_top").alias("a_max"),
+        F.sum("_s").alias("a_sumexp"),
+        F.array_sort(F.collect_list(F.struct("j", "vj"))).alias("_v"),
     )
-    parts = scaled.select(*keys, "_c", F.posexplode("v").alias("j", "vj"))
-    vec = parts.groupBy(*keys, "j").agg(F.sum(F.col("vj") * F.col("_c")).alias("vj"))
-    vec = vec.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("j", "vj"))).alias("_v"))
-    pooled = scalars.join(vec, keys)
     return pooled.select(
         *keys,
         "n_patches",

@@ -199,7 +199,7 @@ def tissue_cell_counts(rings: DataFrame) -> DataFrame:
     probes = cells.select(
         "slide_id", "region_id", "i", "j", (F.col("i") * 256 + 128).alias("px"), (F.col("j") * 256 + 128).alias("py")
     )
-    tests = geo.probe_rings(probes, geo.ring_edges(rings), ["i", "j"])
+    tests = geo.probe_rings(probes, geo.ring_edges(rings, 256, origin=128), ["i", "j"])
     tests = tests.join(rings.select("slide_id", "region_id", "ring_id", "is_hole"), ["slide_id", "region_id", "ring_id"])
     outline_hit = (F.col("ring_id") == 0) & (F.col("inside") | F.col("on_edge"))
     hole_hit = F.col("is_hole") & F.col("inside") & ~F.col("on_edge")
@@ -325,7 +325,7 @@ def overlap_grid(spark: SparkSession, base: str) -> DataFrame:
     """Half-overlapping 256 px patches wholly in tissue (four_pt_hard) and not centred in holes."""
     rings = _rings(spark, base)
     candidates = tiling.padded_grid(tiling.outlines(rings), step=128)
-    return tiling.keep_patches(candidates, rings, "four_pt_hard", shift=0.5)
+    return tiling.keep_patches(candidates, rings, "four_pt_hard", shift=0.5, step=128)
 
 
 def patch_from_stored_contours(spark: SparkSession, base: str) -> DataFrame:
