@@ -105,6 +105,11 @@ class Neighbourhood:
         self.tile = tile
         present = {(int(r.bx) - cbx, int(r.by) - cby): r for r in tiles.itertuples()}
         self.center = present.get((0, 0))
+        self.params = {
+            name: int(getattr(self.center, name))
+            for name in ("mthresh", "sthresh", "close")
+            if self.center is not None and hasattr(self.center, name) and not pd.isna(getattr(self.center, name))
+        }
         self.has = lambda dx, dy: (dx, dy) in present
         left = 1 if self.has(-1, 0) else 0
         top = 1 if self.has(0, -1) else 0
@@ -134,12 +139,20 @@ class Neighbourhood:
         return arr[self.oy: self.oy + self.ch, self.ox: self.ox + self.cw]
 
 
+PARAM_COLUMNS = ("mthresh", "sthresh", "close")
+
+
 def _halo(tiles: DataFrame) -> DataFrame:
-    """Send every tile to its own group and its eight neighbours' groups."""
+    """Send every tile to its own group and its eight neighbours' groups.
+
+    Per-slide filter parameters (``mthresh``, ``sthresh``, ``close``) ride along
+    when the tiles carry them.
+    """
+    extra = [c for c in PARAM_COLUMNS if c in tiles.columns]
     shifts = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    rows = tiles.select("slide_id", "level", "bx", "by", "w", "h", "data", F.explode(shifts).alias("_s"))
+    rows = tiles.select("slide_id", "level", "bx", "by", "w", "h", "data", *extra, F.explode(shifts).alias("_s"))
     return rows.select(
-        "slide_id", "level", "bx", "by", "w", "h", "data",
+        "slide_id", "level", "bx", "by", "w", "h", "data", *extra,
         (F.col("bx") - F.col("_s.dx")).alias("cbx"), (F.col("by") - F.col("_s.dy")).alias("cby"),
     )
 
@@ -158,10 +171,15 @@ def _by_centre(tiles: DataFrame, fn, schema: T.StructType) -> DataFrame:
 
 
 def _closed(hood: Neighbourhood):
+    """Median saturation, mask and closed mask; per-slide parameters when present
+    (a median size below 3 or a closing size of 0 or less skips that step)."""
+    size = hood.params.get("mthresh", MEDIAN_SIZE)
+    threshold = hood.params.get("sthresh", MASK_THRESHOLD)
+    close = hood.params.get("close", CLOSE_SIZE)
     sat = saturation(hood.rgb)
-    med = median_filter(sat)
-    mask = med > MASK_THRESHOLD
-    return med, mask, close_mask(mask)
+    med = median_filter(sat, size) if size >= 3 else sat
+    mask = med > threshold
+    return med, mask, close_mask(mask, close) if close > 0 else mask
 
 
 def _pixels(hood: Neighbourhood, values: np.ndarray, name: str) -> pd.DataFrame:
@@ -224,12 +242,13 @@ COMPONENT_SCHEMA = T.StructType([
 ])
 
 
-def component_pieces(tiles: DataFrame) -> DataFrame:
+def component_pieces(tiles: DataFrame, with_pixels: bool = False) -> DataFrame:
     """Per tile: its local 8-connected pieces of the closed mask (``kind = piece``
     with size, box and first pixel) and its foreground border pixels with their
     piece (``kind = border``) for stitching pieces across seams.
 
-    A piece id encodes (by, bx, local label), unique within a slide.
+    A piece id encodes (by, bx, local label), unique within a slide. With
+    ``with_pixels`` every foreground pixel is also listed (``kind = pixel``).
     """
 
     def fn(hood):
@@ -250,6 +269,10 @@ def component_pieces(tiles: DataFrame) -> DataFrame:
             for lab_id, s in stats.iterrows():
                 rows.append(("piece", tile_key * 4096 + int(lab_id), None, None, int(s.n), int(s.min_x),
                              int(s.min_y), int(s.max_x), int(s.max_y), int(first.loc[lab_id].y), int(first.loc[lab_id].x)))
+            if with_pixels:
+                for yy, xx, ll in zip(ys, xs, lab):
+                    rows.append(("pixel", tile_key * 4096 + int(ll), int(xx + hood.x0), int(yy + hood.y0),
+                                 None, None, None, None, None, None, None))
             border = (ys == 0) | (ys == h - 1) | (xs == 0) | (xs == w - 1)
             for yy, xx, ll in zip(ys[border], xs[border], lab[border]):
                 rows.append(("border", tile_key * 4096 + int(ll), int(xx + hood.x0), int(yy + hood.y0),

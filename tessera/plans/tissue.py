@@ -178,6 +178,16 @@ def tissue_mask(spark: SparkSession, base: str) -> DataFrame:
 
 def tissue_cell_counts(rings: DataFrame) -> DataFrame:
     """Per slide with valid regions: the number of 256 px cells whose centre ends up as tissue."""
+    final = tissue_cells(rings)
+    counts = final.groupBy("slide_id").agg(F.sum("value").cast("long").alias("n_tissue_cells"))
+    slides = tiling.outlines(rings).select("slide_id").distinct()
+    return slides.join(counts, "slide_id", "left").select(
+        "slide_id", F.coalesce("n_tissue_cells", F.lit(0)).cast("long").alias("n_tissue_cells")
+    )
+
+
+def tissue_cells(rings: DataFrame) -> DataFrame:
+    """Painted 256 px cells (i, j) with value 1 (tissue) or 0 (cleared by a hole)."""
     valid = tiling.outlines(rings).select("slide_id", "region_id")
     rings = rings.join(valid, ["slide_id", "region_id"], "left_semi")
     order = rings.filter(F.col("ring_id") == 0).select(
@@ -210,14 +220,9 @@ def tissue_cell_counts(rings: DataFrame) -> DataFrame:
         "value", F.when(F.col("_hole"), 0).otherwise(1)
     )
     # Painting goes from the largest outline to the smallest, so the smallest one wins.
-    final = painted.groupBy("slide_id", "i", "j").agg(
+    return painted.groupBy("slide_id", "i", "j").agg(
         F.min_by("value", F.struct(F.col("_outline_area"), (-F.col("region_id")).alias("_r"))).alias("value")
     )
-    counts = final.groupBy("slide_id").agg(F.sum("value").cast("long").alias("n_tissue_cells"))
-    slides = valid.select("slide_id").distinct()
-    return slides.join(counts, "slide_id", "left").select(
-        "slide_id", F.coalesce("n_tissue_cells", F.lit(0)).cast("long").alias("n_tissue_cells")
-    )
 
 
 def _outlines(spark, base):
