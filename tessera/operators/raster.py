@@ -79,18 +79,21 @@ def close_mask(mask: np.ndarray, size: int = CLOSE_SIZE) -> np.ndarray:
     return _shift_reduce(dilated, offsets, True, np.logical_and)
 
 
-def local_components(mask: np.ndarray) -> np.ndarray:
-    """8-connected component labels of a small mask (−1 for background), by
-    vectorised minimum-label propagation."""
+EIGHT = [(dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
+FOUR = [(0, 0), (-1, 0), (1, 0), (0, -1), (0, 1)]
+
+
+def local_components(mask: np.ndarray, steps=EIGHT) -> np.ndarray:
+    """Connected component labels of a small mask (−1 for background), by
+    vectorised minimum-label propagation; 8-connected by default, 4 with ``FOUR``."""
     h, w = mask.shape
     big = h * w + 1
     labels = np.where(mask, np.arange(h * w).reshape(h, w), big)
     while True:
         padded = np.pad(labels, 1, constant_values=big)
         best = labels.copy()
-        for dy in (-1, 0, 1):
-            for dx in (-1, 0, 1):
-                best = np.minimum(best, padded[1 + dy: 1 + dy + h, 1 + dx: 1 + dx + w])
+        for dy, dx in steps:
+            best = np.minimum(best, padded[1 + dy: 1 + dy + h, 1 + dx: 1 + dx + w])
         best = np.where(mask, best, big)
         if np.array_equal(best, labels):
             break
@@ -242,19 +245,32 @@ COMPONENT_SCHEMA = T.StructType([
 ])
 
 
-def component_pieces(tiles: DataFrame, with_pixels: bool = False) -> DataFrame:
+def component_pieces(tiles: DataFrame, with_pixels: bool = False, background: bool = False,
+                     with_boundary: bool = False) -> DataFrame:
     """Per tile: its local 8-connected pieces of the closed mask (``kind = piece``
     with size, box and first pixel) and its foreground border pixels with their
     piece (``kind = border``) for stitching pieces across seams.
 
     A piece id encodes (by, bx, local label), unique within a slide. With
-    ``with_pixels`` every foreground pixel is also listed (``kind = pixel``).
+    ``with_pixels`` every foreground pixel is also listed (``kind = pixel``);
+    with ``with_boundary`` the pixels with a background 8-neighbour or on the
+    raster edge (``kind = boundary``). With ``background`` the pieces are the
+    4-connected pieces of the background instead.
     """
 
     def fn(hood):
         _, _, closed = _closed(hood)
         mask = hood.crop(closed)
-        labels = local_components(mask)
+        if background:
+            mask = ~mask
+        labels = local_components(mask, FOUR if background else EIGHT)
+        if with_boundary and not background:
+            padded = np.pad(closed, 1, constant_values=False)
+            full_h, full_w = closed.shape
+            inner = np.ones_like(closed, dtype=bool)
+            for dy, dx in EIGHT:
+                inner &= padded[1 + dy: 1 + dy + full_h, 1 + dx: 1 + dx + full_w]
+            edge = hood.crop(~inner)
         h, w = mask.shape
         tile_key = (hood.y0 // hood.tile) * (1 << 20) + (hood.x0 // hood.tile)
         rows = []
@@ -269,6 +285,11 @@ def component_pieces(tiles: DataFrame, with_pixels: bool = False) -> DataFrame:
             for lab_id, s in stats.iterrows():
                 rows.append(("piece", tile_key * 4096 + int(lab_id), None, None, int(s.n), int(s.min_x),
                              int(s.min_y), int(s.max_x), int(s.max_y), int(first.loc[lab_id].y), int(first.loc[lab_id].x)))
+            if with_boundary and not background:
+                on_edge = edge[ys, xs]
+                for yy, xx, ll in zip(ys[on_edge], xs[on_edge], lab[on_edge]):
+                    rows.append(("boundary", tile_key * 4096 + int(ll), int(xx + hood.x0), int(yy + hood.y0),
+                                 None, None, None, None, None, None, None))
             if with_pixels:
                 for yy, xx, ll in zip(ys, xs, lab):
                     rows.append(("pixel", tile_key * 4096 + int(ll), int(xx + hood.x0), int(yy + hood.y0),
@@ -289,3 +310,41 @@ def component_pieces(tiles: DataFrame, with_pixels: bool = False) -> DataFrame:
 
 def tile_pixels_schema(fields) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
+# Clockwise 8-neighbourhood in image coordinates (y grows downwards), starting west.
+CLOCKWISE = [(-1, 0), (-1, -1), (0, -1), (1, -1), (1, 0), (1, 1), (0, 1), (-1, 1)]
+
+
+def moore_trace(boundary: set, start: tuple, back: tuple) -> list[tuple]:
+    """Ring of boundary-pixel centres by Moore-neighbour tracing.
+
+    ``boundary`` holds the region's pixels that touch the background; the first
+    foreground pixel met while turning clockwise from the background pixel
+    ``back`` always touches the background, so the boundary set is enough. The
+    trace ends when it re-enters ``start`` from ``back`` again.
+    """
+    ring = [start]
+    p, b = start, back
+    first_move = None
+    for _ in range(8 * len(boundary) + 8):
+        d = (b[0] - p[0], b[1] - p[1])
+        k = CLOCKWISE.index(d)
+        nxt = None
+        for i in range(1, 9):
+            dx, dy = CLOCKWISE[(k + i) % 8]
+            q = (p[0] + dx, p[1] + dy)
+            if q in boundary:
+                pdx, pdy = CLOCKWISE[(k + i - 1) % 8]
+                nxt, b = q, (p[0] + pdx, p[1] + pdy)
+                break
+        if nxt is None:
+            return ring
+        if first_move is None:
+            first_move = (nxt, b)
+        elif p == start and (nxt, b) == first_move:
+            ring.pop()
+            return ring
+        ring.append(nxt)
+        p = nxt
+    return ring

@@ -277,3 +277,87 @@ def read_regions(spark: SparkSession, base: str) -> DataFrame:
     return crops.select(
         "slide_id", "cx", "cy", "sum_r", "sum_g", "sum_b", (CROP * CROP - F.col("n_in")).cast("int").alias("n_outside")
     )
+
+
+RING_SCHEMA = T.StructType([
+    T.StructField("slide_id", T.StringType()), T.StructField("label", T.LongType()),
+    T.StructField("ring", T.IntegerType()), T.StructField("is_hole", T.BooleanType()),
+    T.StructField("points", T.ArrayType(T.StructType([T.StructField("x", T.IntegerType()), T.StructField("y", T.IntegerType())]))),
+])
+
+
+def _stitched_labels(pieces: DataFrame, four: bool) -> DataFrame:
+    border = pieces.filter(F.col("kind") == "border").select("slide_id", "comp", "x", "y")
+    moves = [(0, 1), (1, 0), (0, -1), (-1, 0)] if four else [
+        (dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)]
+    steps = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in moves])
+    probes = border.select("slide_id", F.col("comp").alias("a"), F.explode(steps).alias("_d"), "x", "y").select(
+        "slide_id", "a", (F.col("x") + F.col("_d.dx")).alias("x"), (F.col("y") + F.col("_d.dy")).alias("y")
+    )
+    edges = probes.join(border.withColumnRenamed("comp", "b"), ["slide_id", "x", "y"]).filter(F.col("a") != F.col("b"))
+    stats = pieces.filter(F.col("kind") == "piece")
+    return min_label_components(stats.select("slide_id", F.col("comp").alias("v")), edges.select("slide_id", "a", "b"))
+
+
+def trace_region_outlines(spark: SparkSession, base: str) -> DataFrame:
+    """Outline and hole rings of every connected tissue region of the closed mask,
+    through border-pixel centres at the raster level; an island inside a hole is a
+    region of its own. Regions are numbered by topmost, then leftmost, pixel; ring 0
+    is the outline and holes follow in the order of their first pixel.
+
+    Holes are the 4-connected background regions that do not touch the raster edge;
+    each is traced around from the region pixel just above its first pixel. Tracing
+    one region needs only its boundary pixels, grouped per region.
+    """
+    tiles = _tiles(spark, base)
+    sizes = _raster_sizes(tiles)
+    fg = rs.component_pieces(tiles, with_pixels=True, with_boundary=True).checkpoint()
+    fg_labels = _stitched_labels(fg, four=False)
+    bg = rs.component_pieces(tiles, background=True).checkpoint()
+    bg_labels = _stitched_labels(bg, four=True)
+    regions = fg.filter(F.col("kind") == "piece").join(fg_labels.withColumnRenamed("v", "comp"), ["slide_id", "comp"])
+    regions = regions.groupBy("slide_id", "label").agg(F.min(F.struct("first_y", "first_x")).alias("_first"))
+    order = Window.partitionBy("slide_id").orderBy(F.col("_first.first_y"), F.col("_first.first_x"))
+    numbered = regions.withColumn("region_id", (F.row_number().over(order) - 1).cast("int"))
+    pixel_region = fg.filter(F.col("kind") == "pixel").join(fg_labels.withColumnRenamed("v", "comp"), ["slide_id", "comp"]).select(
+        "slide_id", "x", "y", "label"
+    )
+    holes = bg.filter(F.col("kind") == "piece").join(bg_labels.withColumnRenamed("v", "comp"), ["slide_id", "comp"]).join(
+        sizes, "slide_id"
+    ).groupBy("slide_id", "label").agg(
+        F.bool_or((F.col("min_x") == 0) | (F.col("min_y") == 0) | (F.col("max_x") == F.col("width") - 1)
+                  | (F.col("max_y") == F.col("height") - 1)).alias("_outside"),
+        F.min(F.struct("first_y", "first_x")).alias("_first"),
+    ).filter(~F.col("_outside"))
+    starts = holes.select(
+        "slide_id", F.col("_first.first_x").alias("hx"), F.col("_first.first_y").alias("hy"),
+        F.col("_first.first_x").alias("x"), (F.col("_first.first_y") - 1).alias("y"),
+    ).join(pixel_region, ["slide_id", "x", "y"]).groupBy("slide_id", "label").agg(
+        F.sort_array(F.collect_list(F.struct("hy", "hx"))).alias("holes")
+    )
+    boundary = fg.filter(F.col("kind") == "boundary").join(fg_labels.withColumnRenamed("v", "comp"), ["slide_id", "comp"])
+    grouped = boundary.groupBy("slide_id", "label").agg(F.collect_list(F.struct("x", "y")).alias("pixels")).join(
+        starts, ["slide_id", "label"], "left"
+    )
+
+    def trace(frames):
+        for pdf in frames:
+            rows = []
+            for r in pdf.itertuples(index=False):
+                pts = {(int(p["x"]), int(p["y"])) for p in r.pixels}
+                start = min(pts, key=lambda q: (q[1], q[0]))
+                rings = [(False, rs.moore_trace(pts, start, (start[0] - 1, start[1])))]
+                holes_list = r.holes if r.holes is not None else []
+                for h in holes_list:
+                    hx, hy = int(h["hx"]), int(h["hy"])
+                    rings.append((True, rs.moore_trace(pts, (hx, hy - 1), (hx, hy))))
+                for i, (is_hole, ring) in enumerate(rings):
+                    rows.append((r.slide_id, int(r.label), i, is_hole, [{"x": x, "y": y} for x, y in ring]))
+            if rows:
+                yield pd.DataFrame(rows, columns=RING_SCHEMA.names)
+
+    rings = grouped.mapInPandas(trace, RING_SCHEMA)
+    return rings.join(numbered.select("slide_id", "label", "region_id"), ["slide_id", "label"]).select(
+        "slide_id", "region_id", F.col("ring").alias("ring_id"), "is_hole",
+        F.size("points").cast("int").alias("n_points"), "points",
+    )
