@@ -329,8 +329,7 @@ def exclude_holes(spark: SparkSession, base: str) -> DataFrame:
 def overlap_grid(spark: SparkSession, base: str) -> DataFrame:
     """Half-overlapping 256 px patches wholly in tissue (four_pt_hard) and not centred in holes."""
     rings = _rings(spark, base)
-    candidates = tiling.padded_grid(tiling.outlines(rings), step=128)
-    return tiling.keep_patches(candidates, rings, "four_pt_hard", shift=0.5, step=128)
+    return tiling.keep_patches(rings, "four_pt_hard", shift=0.5, step=128)
 
 
 def patch_from_stored_contours(spark: SparkSession, base: str) -> DataFrame:
@@ -349,8 +348,7 @@ def patch_slides_from_contours(spark: SparkSession, base: str, out: str, done: D
     if done is not None:
         todo = todo.join(done, "slide_id", "left_anti")
     rings = _rings(spark, base).join(todo, "slide_id", "left_semi")
-    candidates = tiling.padded_grid(tiling.outlines(rings))
-    kept = tiling.keep_patches(candidates, rings, "four_pt").select(
+    kept = tiling.keep_patches(rings, "four_pt").select(
         "slide_id", "region_id", "x", "y", F.lit(0).alias("patch_level"), F.lit(tiling.PATCH).alias("patch_size")
     )
     write_slides(kept, out)

@@ -44,7 +44,7 @@ def test_hole_keeps_patches_centred_on_its_edge(spark):
         (0, 0, [(0, 0), (1024, 0), (1024, 1024), (0, 1024)]),
         (0, 1, [(128, 128), (640, 128), (640, 640), (128, 640)]),
     ])
-    kept = tiling.keep_patches(tiling.padded_grid(tiling.outlines(rings), step=256), rings, "center")
+    kept = tiling.keep_patches(rings, "center")
     assert kept.count() == 15
 
 
@@ -107,3 +107,21 @@ def test_tissue_mask_island_survives(spark):
     ])
     got = tissue.tissue_cell_counts(rings).collect()
     assert [(r.slide_id, r.n_tissue_cells) for r in got] == [("s", 100 - 36 + 4)]
+
+
+@pytest.mark.parametrize("step,need_all", [(128, True), (256, False)])
+def test_range_containment_equals_probe_containment(spark, tables, step, need_all):
+    from pyspark.sql import functions as F
+
+    rings = tissue._rings(spark, tables)
+    offs = {k: v for k, v in tiling.four_point_offsets().items() if k != "c"}
+    fast = set(map(tuple, tiling.kept_by_intervals(rings, step, offs, need_all).collect()))
+    cands = tiling.padded_grid(tiling.outlines(rings), step=step)
+    tests = tiling.containment(cands, rings, rings.filter("ring_id = 0"), offs, step)
+    hit = tests.filter(F.col("on_edge") | F.col("inside")).groupBy("slide_id", "region_id", "x", "y").agg(
+        F.count("*").alias("k")
+    )
+    if need_all:
+        hit = hit.filter("k = 4")
+    slow = set(map(tuple, hit.select("slide_id", "region_id", "x", "y").collect()))
+    assert fast == slow and fast
