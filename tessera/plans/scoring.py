@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.labels import BINARY_CLASSES, slide_labels
-from tessera.functions.ranking import average_ranks
+from tessera.functions.ranking import average_ranks, pairwise_auc
 from tessera.operators import mil
+from tessera.session import job_folder
 from tessera.sources.tables import read_ordered, read_table
 
 BINARY_RUN = "r_bin"
@@ -271,14 +272,13 @@ def approx_attention_percentiles(spark: SparkSession, base: str) -> DataFrame:
 def evaluate_fold_models(spark: SparkSession, base: str) -> DataFrame:
     """Score every labelled slide with each saved fold of the binary model.
 
-    Returns per (fold, slide): truth, predicted class and probabilities. The
-    write steps (predictions per fold and a per-fold summary) are in
-    ``tessera.plans.jobs.evaluate_and_store``.
+    Writes the predictions partitioned by fold and one summary row per fold
+    (slides, binary ROC area of p_1, accuracy), and returns the predictions.
     """
     *_, preds = _slide_predictions(spark, base, BINARY_RUN)
     labels = slide_labels(read_ordered(spark, base, "cohort", ["case_id", "slide_id", "label"]), BINARY_CLASSES)
     joined = preds.join(labels.select("slide_id", F.col("label").alias("y")), "slide_id")
-    return joined.select(
+    rows = joined.select(
         "fold",
         "slide_id",
         F.col("y").cast("int"),
@@ -286,3 +286,12 @@ def evaluate_fold_models(spark: SparkSession, base: str) -> DataFrame:
         F.col("probs")[0].alias("p_0"),
         F.col("probs")[1].alias("p_1"),
     )
+    out = job_folder(spark, "evaluation")
+    rows.write.mode("overwrite").partitionBy("fold").parquet(f"{out}/predictions")
+    stored = spark.read.parquet(f"{out}/predictions")
+    auc = pairwise_auc(stored, ["fold"], "p_1", F.col("y") == 1)
+    acc = stored.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("n"), F.avg((F.col("y") == F.col("y_hat")).cast("double")).alias("accuracy")
+    )
+    acc.join(auc.select("fold", "auc"), "fold", "left").write.mode("overwrite").parquet(f"{out}/summary")
+    return stored.select("fold", "slide_id", "y", "y_hat", "p_0", "p_1")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import job_folder
+from tessera.sources.stores import read_slides
 from tessera.sources.stores import upsert_patch_features as upsert
 from tessera.sources.tables import read_table
 from tessera.streaming import jobs
@@ -34,7 +35,7 @@ def stream_feature_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Per-slide bag inventory of the patch store fed by the feature stream (each patch once)."""
     out = job_folder(spark, "feature_ingest")
     jobs.feature_ingest(spark, jobs._stream(spark, base, "patch_features"), f"{out}/store", f"{out}/checkpoint")
-    return jobs.bag_inventory(spark.read.parquet(f"{out}/store"))
+    return jobs.bag_inventory(read_slides(spark, f"{out}/store"))
 
 
 def upsert_patch_features(spark: SparkSession, base: str) -> DataFrame:
@@ -43,8 +44,8 @@ def upsert_patch_features(spark: SparkSession, base: str) -> DataFrame:
     store = job_folder(spark, "patch_store")
     feats = read_table(spark, base, "patch_features", ["patch_id", "slide_id", "x", "y", "features"])
     upsert(feats, store)
-    upsert(spark.read.parquet(store).checkpoint(), store)
-    back = spark.read.parquet(store)
+    upsert(read_slides(spark, store).checkpoint(), store)
+    back = read_slides(spark, store)
     return back.select("patch_id", "slide_id", "x", "y", F.size("features").cast("int").alias("dim"))
 
 

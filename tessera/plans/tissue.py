@@ -11,7 +11,7 @@ from tessera.operators import tiling
 from tessera.operators.cohort import parse_id_list
 from tessera.session import job_folder
 from tessera.sources import files
-from tessera.sources.stores import write_slides
+from tessera.sources.stores import completed_slides, read_slides, write_slides
 from tessera.sources.tables import read_table
 
 REFERENCE_PATCH_AREA = 512 * 512
@@ -342,22 +342,24 @@ def patch_from_stored_contours(spark: SparkSession, base: str) -> DataFrame:
     return coords
 
 
-def patch_slides_from_contours(spark: SparkSession, base: str, out: str, done: DataFrame | None = None):
+def patch_slides_from_contours(spark: SparkSession, base: str, out: str):
+    """Tile the selected slides into ``out``; slides already written there (or logged
+    as finished without patches) are skipped, so a rerun after a stop resumes."""
     plist = read_table(spark, base, "process_list", ["slide_id", "process"]).filter(F.col("process") == 1)
-    todo = plist.select("slide_id")
-    if done is not None:
-        todo = todo.join(done, "slide_id", "left_anti")
+    done = completed_slides(spark, out).unionByName(completed_slides(spark, f"{out}_done")).distinct()
+    todo = plist.select("slide_id").join(done, "slide_id", "left_anti")
     rings = _rings(spark, base).join(todo, "slide_id", "left_semi")
     kept = tiling.keep_patches(rings, "four_pt").select(
         "slide_id", "region_id", "x", "y", F.lit(0).alias("patch_level"), F.lit(tiling.PATCH).alias("patch_size")
     )
     write_slides(kept, out)
-    coords = spark.read.parquet(out)
+    coords = read_slides(spark, out)
     with_regions = tiling.outlines(rings).select("slide_id").distinct().withColumn("_r", F.lit(True))
     status = todo.join(with_regions, "slide_id", "left").select(
         "slide_id", F.lit(0).alias("process"),
         F.when(F.col("_r"), F.lit("processed")).otherwise(F.lit("failed_seg")).alias("status"),
-    )
+    ).checkpoint()
+    status.select("slide_id").write.mode("append").parquet(f"{out}_done")
     return coords.select("slide_id", "region_id", "x", "y", "patch_level", "patch_size"), status
 
 
@@ -366,7 +368,7 @@ def store_contours(spark: SparkSession, base: str) -> DataFrame:
     out = job_folder(spark, "contours")
     rings = _rings(spark, base)
     write_slides(rings, out)
-    back = spark.read.parquet(out)
+    back = read_slides(spark, out)
     return back.select("slide_id", "region_id", "ring_id", "is_hole", F.size("points").cast("int").alias("n_points"))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions.paths import case_from_folder, is_slide_file, stem
 from tessera.operators.training_log import PATIENCE, STOP_EPOCH
-from tessera.sources.stores import write_slides
+from tessera.sources.stores import read_slides, write_slides
 from tessera.sources.tables import table_path
 
 
@@ -161,7 +161,7 @@ def merge_features(spark: SparkSession, batch: DataFrame, store: str) -> None:
     incoming = batch.dropDuplicates(["patch_id"]).select("patch_id", "slide_id", "x", "y", "features")
     touched = incoming.select("slide_id").distinct()
     try:
-        existing = spark.read.parquet(store).join(touched, "slide_id", "left_semi")
+        existing = read_slides(spark, store).join(touched, "slide_id", "left_semi")
         kept = existing.join(incoming.select("patch_id"), "patch_id", "left_anti").select(*incoming.columns)
         merged = kept.unionByName(incoming)
     except AnalysisException:
