@@ -126,6 +126,41 @@ def resolve_params(spark: SparkSession, base: str) -> DataFrame:
     return ops.resolve_params(plist, _preset(spark, base))
 
 
+RESOLVE_PARAMS_SQL = r"""
+WITH p AS (SELECT * FROM presets WHERE preset = 'default_fp')
+SELECT l.slide_id,
+       coalesce(l.seg_level, p.seg_level) AS seg_level,
+       coalesce(l.sthresh, p.sthresh) AS sthresh,
+       coalesce(l.mthresh, p.mthresh) AS mthresh,
+       coalesce(l.close, p.close) AS close,
+       coalesce(l.use_otsu, p.use_otsu) AS use_otsu,
+       coalesce(l.a_t, p.a_t) AS a_t,
+       coalesce(l.a_h, p.a_h) AS a_h,
+       coalesce(l.max_n_holes, p.max_n_holes) AS max_n_holes,
+       coalesce(l.vis_level, p.vis_level) AS vis_level,
+       coalesce(l.line_thickness, p.line_thickness) AS line_thickness,
+       coalesce(l.white_thresh, p.white_thresh) AS white_thresh,
+       coalesce(l.black_thresh, p.black_thresh) AS black_thresh,
+       coalesce(l.use_padding, p.use_padding) AS use_padding,
+       CASE WHEN coalesce(l.contour_fn, p.contour_fn) = 'four_pt_easy' THEN 'four_pt' ELSE coalesce(l.contour_fn, p.contour_fn) END AS contour_fn,
+       CASE WHEN trim(coalesce(l.keep_ids, p.keep_ids)) IS NULL OR trim(coalesce(l.keep_ids, p.keep_ids)) = ''
+            OR lower(trim(coalesce(l.keep_ids, p.keep_ids))) = 'none' THEN []::INTEGER[]
+       ELSE list_transform(string_split(trim(coalesce(l.keep_ids, p.keep_ids)), ','), lambda v: trim(v)::INTEGER) END AS keep_ids,
+       CASE WHEN trim(coalesce(l.exclude_ids, p.exclude_ids)) IS NULL OR trim(coalesce(l.exclude_ids, p.exclude_ids)) = ''
+            OR lower(trim(coalesce(l.exclude_ids, p.exclude_ids))) = 'none' THEN []::INTEGER[]
+       ELSE list_transform(string_split(trim(coalesce(l.exclude_ids, p.exclude_ids)), ','), lambda v: trim(v)::INTEGER) END AS exclude_ids
+FROM process_list l, p
+"""
+
+
+_SLIDE_FILE_SQL = r"""
+sfiles AS (
+  SELECT regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^(.*)\.[^.]*$', 1) AS slide_id, path, level_dims
+  FROM slide_files
+  WHERE lower(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '\.([^.]*)$', 1)) IN ('svs', 'ndpi', 'tif', 'mrxs')
+)"""
+
+
 def upgrade_legacy_params(spark: SparkSession, base: str) -> DataFrame:
     """Legacy tissue-area thresholds converted to reference-patch units at the old level."""
     plist = read_table(spark, base, "process_list", ["slide_id", "seg_level", "a"]).filter(F.col("a").isNotNull())
@@ -154,6 +189,27 @@ def upgrade_legacy_params(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+UPGRADE_LEGACY_PARAMS_SQL = r"""
+WITH p AS (SELECT * FROM presets WHERE preset = 'default_fp'),
+""" + _SLIDE_FILE_SQL + r""",
+f AS (SELECT s.slide_id, s.level_dims AS dims FROM sfiles s
+      JOIN (SELECT slide_id, min(path) AS path FROM sfiles WHERE level_dims IS NOT NULL GROUP BY 1) m USING (slide_id, path)),
+r AS (
+  SELECT l.slide_id, l.a, f.dims, p.a_h, p.max_n_holes, p.line_thickness, p.contour_fn,
+         CASE WHEN coalesce(l.seg_level, p.seg_level) < 0 THEN len(f.dims) + coalesce(l.seg_level, p.seg_level)
+              ELSE coalesce(l.seg_level, p.seg_level) END AS idx
+  FROM process_list l CROSS JOIN p LEFT JOIN f USING (slide_id)
+  WHERE l.a IS NOT NULL
+)
+SELECT slide_id,
+       CASE WHEN dims IS NOT NULL AND idx >= 0 AND idx < len(dims)
+            THEN trunc(a * (dims[1].width::DOUBLE / dims[idx + 1].width) * (dims[1].height::DOUBLE / dims[idx + 1].height)
+                       / 262144.0)::BIGINT END AS a_t,
+       -1 AS seg_level, -1 AS vis_level, a_h, max_n_holes, line_thickness, contour_fn
+FROM r
+"""
+
+
 def resolve_paths(spark: SparkSession, base: str) -> DataFrame:
     """Each cohort slide's file: its manifest path when listed, else a listed file with its stem.
 
@@ -235,6 +291,29 @@ def run_status(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+RUN_REPORT_SQL = r"""
+WITH """ + _SLIDE_FILE_SQL + r""",
+f AS (SELECT s.slide_id, s.level_dims AS dims FROM sfiles s
+      JOIN (SELECT slide_id, min(path) AS path FROM sfiles GROUP BY 1) m USING (slide_id, path)),
+lv AS (
+  SELECT slide_id, i - 1 AS level, dims[i].width * dims[i].height AS px,
+         (dims[1].width::DOUBLE / dims[i].width + dims[1].height::DOUBLE / dims[i].height) / 2 AS ds
+  FROM f, range(1, len(dims) + 1) t(i) WHERE dims IS NOT NULL
+),
+pick AS (SELECT slide_id, coalesce(max(level) FILTER (WHERE ds <= 64), 0) AS level FROM lv GROUP BY 1),
+big AS (SELECT lv.slide_id, lv.px > 100000000 AS too_large FROM lv JOIN pick USING (slide_id, level))
+SELECT p.slide_id,
+       CASE WHEN p.process = 1 THEN 0 ELSE p.process END AS process,
+       CASE WHEN p.process = 1 THEN
+         CASE WHEN p.slide_id IN (SELECT slide_id FROM patch_features) THEN 'already_exist'
+              WHEN f.slide_id IS NULL THEN 'missing_file'
+              WHEN coalesce(big.too_large, false) THEN 'failed_seg'
+              ELSE 'processed' END
+       ELSE p.status END AS status
+FROM process_list p LEFT JOIN f USING (slide_id) LEFT JOIN big USING (slide_id)
+"""
+
+
 def filter_cohort(spark: SparkSession, base: str) -> DataFrame:
     """Cohort rows from the north or south lab labelled subtype a or b (exact match)."""
     cohort = read_table(spark, base, "cohort", ["case_id", "slide_id", "label", "full_path", "source"])
