@@ -83,6 +83,7 @@ def test_pairwise_auc_hand_worked(spark):
 
 
 def _log(spark, losses):
+    # A made-up training log for the test: one validation entry per epoch.
     t = datetime(2025, 1, 1)
     rows = [("r", 0, e, "val", float(v), None, 0.1, 0.5, t) for e, v in enumerate(losses)]
     schema = "run_id string, fold int, epoch int, split string, bag_loss double, inst_loss double, error double, auc double, logged_at timestamp"
@@ -97,6 +98,7 @@ def test_early_stopping_hand_worked(spark):
 
 
 def test_latest_entry_wins(spark):
+    # Made-up log rows for the test: the same epoch logged twice after a restart.
     early, late = datetime(2025, 1, 1), datetime(2025, 2, 1)
     rows = [("r", 0, 3, "val", 1.0, None, 0.2, 0.5, early), ("r", 0, 3, "val", 0.5, None, 0.1, 0.6, late)]
     schema = "run_id string, fold int, epoch int, split string, bag_loss double, inst_loss double, error double, auc double, logged_at timestamp"

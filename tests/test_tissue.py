@@ -12,6 +12,7 @@ SCHEMA = "slide_id string, region_id int, ring_id int, is_hole boolean, points a
 
 
 def _rings(spark, rings):
+    """Made-up tissue rings for the test, all on one slide ``s``."""
     rows = [("s", reg, ring, ring != 0, [{"x": x, "y": y} for x, y in pts]) for reg, ring, pts in rings]
     return spark.createDataFrame(rows, SCHEMA)
 
