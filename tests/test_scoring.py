@@ -109,3 +109,82 @@ def test_approx_percentiles_within_bound(spark, small):
     assert top
     for pid, pct in top.items():
         assert abs(approx[pid] - pct) <= 1.0
+
+
+def _labels_binary(base):
+    c = load(base, "cohort").reset_index(drop=True)
+    c["clean"] = c.label.str.strip().str.lower()
+    m = {"subtype_a": 0, "subtype_b": 1, "subtype_c": 1}
+    c = c[c.clean.isin(list(m))]
+    last = c.groupby("slide_id").tail(1)
+    return {r.slide_id: m[r.clean] for r in last.itertuples()}
+
+
+def test_layers_and_single_branch_all_folds(spark, small):
+    proj = {r.patch_id: r.h for r in scoring.project_instances(spark, small).collect()}
+    gated = {(r.patch_id, r.branch): r.score for r in scoring.gated_attention_scores(spark, small).collect()}
+    preds = {(r.fold, r.slide_id): r for r in scoring.predict_single_branch(spark, small).collect()}
+    amap = {r.patch_id: r for r in scoring.attention_map(spark, small).collect()}
+    t_bin = _model(small, "r_bin", 0)
+    t_sub = _model(small, "r_sub", 0)
+    folds = sorted({k[0] for k in preds})
+    assert len(folds) > 1
+    for slide, grp, x in _bags(small):
+        h, _ = _forward(t_bin, x)
+        for pid, hv in zip(grp.patch_id.values, h):
+            np.testing.assert_allclose(proj[pid], hv, atol=1e-9)
+        _, a_sub = _forward(t_sub, x)
+        for i, pid in enumerate(grp.patch_id.values):
+            for b in range(3):
+                assert gated[(pid, b)] == pytest.approx(a_sub[i, b], abs=1e-9)
+        h_sub = np.maximum(_lin(t_sub, "proj", x), 0)
+        logits = np.array([_lin(t_sub, f"head.{c}", _softmax(a_sub[:, c]) @ h_sub)[0] for c in range(3)])
+        y_hat = int(np.argmax(_softmax(logits)))
+        for i, pid in enumerate(grp.patch_id.values):
+            assert amap[pid].y_hat == y_hat
+            assert amap[pid].score == pytest.approx(a_sub[i, y_hat], abs=1e-9)
+        for fold in folds:
+            t = _model(small, "r_bin", fold)
+            hf, af = _forward(t, x)
+            p = _softmax(_lin(t, "head", _softmax(af[:, 0]) @ hf))
+            assert preds[(fold, slide)].p_1 == pytest.approx(p[1], abs=1e-9)
+            assert preds[(fold, slide)].y_hat == int(p[1] > p[0])
+
+
+def test_instance_loss_against_numpy(spark, small):
+    t = _model(small, "r_bin", 0)
+    labels = _labels_binary(small)
+    got = {r.slide_id: r for r in scoring.instance_loss(spark, small).collect()}
+    checked = 0
+    for slide, grp, x in _bags(small):
+        if slide not in labels:
+            assert slide not in got
+            continue
+        h, a = _forward(t, x)
+        a = a[:, 0]
+        pids = grp.patch_id.values
+        k = min(8, len(a))
+        top = sorted(range(len(a)), key=lambda i: (-a[i], pids[i]))[:k]
+        bottom = sorted(range(len(a)), key=lambda i: (a[i], pids[i]))[:k]
+        y = labels[slide]
+        z = np.vstack([_lin(t, f"inst.{y}", h[top]), _lin(t, f"inst.{y}", h[bottom])])
+        targets = np.array([1] * k + [0] * k)
+        p = np.exp(z - z.max(axis=1, keepdims=True))
+        p /= p.sum(axis=1, keepdims=True)
+        loss = -np.log(p[np.arange(2 * k), targets]).mean()
+        assert got[slide].k == k
+        assert got[slide].inst_loss == pytest.approx(loss, abs=1e-9)
+        checked += 1
+    assert checked
+
+
+def test_max_instance_multiclass(spark, small):
+    t = _model(small, "r_sub", 0)
+    got = {r.slide_id: r for r in scoring.predict_max_instance_multiclass(spark, small).collect()}
+    for slide, grp, x in _bags(small):
+        h = np.maximum(_lin(t, "proj", x), 0)
+        z = np.stack([_lin(t, f"head.{c}", h)[:, 0] for c in range(3)], axis=1)
+        p = _softmax(z, axis=1)
+        best = min(((-p[i, c], grp.patch_id.values[i], c) for i in range(len(x)) for c in range(3)))
+        assert got[slide].patch_id == best[1] and got[slide].y_hat == best[2]
+        assert got[slide].prob == pytest.approx(-best[0], abs=1e-12)

@@ -149,3 +149,42 @@ def test_fold_summary_against_numpy(spark, small):
             else:
                 assert row[f"{split}_auc"] == pytest.approx(exp)
             assert row[f"{split}_acc"] == pytest.approx((g.y == g.y_hat).mean())
+
+
+def _replay(losses):
+    best = best_loss = stop = low = None
+    counter = used = 0
+    for epoch, loss in losses:
+        used += 1
+        if low is None or loss <= low:
+            low, best, best_loss, counter = loss, epoch, loss, 0
+        else:
+            counter += 1
+        if counter >= 20 and epoch > 50:
+            stop = epoch
+            break
+    return best, best_loss, stop, used
+
+
+def test_early_stopping_and_best_config_against_pandas(spark, tables):
+    log = load(tables, "epoch_log").sort_values("logged_at")
+    latest = log.groupby(["run_id", "fold", "split", "epoch"]).tail(1)
+    val = latest[(latest.split == "val") & latest.bag_loss.notna()].sort_values("epoch")
+    got = {(r.run_id, r.fold): r for r in metrics.early_stopping(spark, tables).collect()}
+    expected = {}
+    for (run, fold), g in val.groupby(["run_id", "fold"]):
+        best, best_loss, stop, used = _replay(list(zip(g.epoch, g.bag_loss)))
+        r = got[(run, fold)]
+        assert (r.best_epoch, r.stop_epoch, r.n_epochs) == (best, stop, used)
+        assert r.best_loss == pytest.approx(best_loss)
+        auc = latest[(latest.run_id == run) & (latest.fold == fold) & (latest.split == "val") & (latest.epoch == best)].auc
+        expected.setdefault(run, []).append((best_loss, auc.iloc[0] if len(auc) else None))
+    ranked = {r.run_id: r for r in metrics.select_best_config(spark, tables).collect()}
+    for run, rows in expected.items():
+        assert ranked[run].n_folds == len(rows)
+        assert ranked[run].mean_best_loss == pytest.approx(np.mean([b for b, _ in rows]))
+        aucs = [a for _, a in rows if a is not None and not np.isnan(a)]
+        if aucs:
+            assert ranked[run].mean_val_auc == pytest.approx(np.mean(aucs))
+    order = sorted(ranked.values(), key=lambda r: (r.mean_best_loss, r.run_id))
+    assert [r["rank"] for r in order] == list(range(1, len(order) + 1))
