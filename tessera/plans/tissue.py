@@ -316,14 +316,15 @@ WHERE min_x < ex AND min_y < ey
 def patches_in_tissue(spark: SparkSession, base: str) -> DataFrame:
     """For every candidate corner, the basic, center, four_pt and four_pt_hard tests."""
     rings = _rings(spark, base)
-    return tiling.in_tissue_flags(tiling.padded_grid(tiling.outlines(rings)), rings)
+    return tiling.in_tissue_flags(rings)
 
 
 def exclude_holes(spark: SparkSession, base: str) -> DataFrame:
     """Tissue patches (four_pt) removed because their centre is strictly inside a hole of their region."""
     rings = _rings(spark, base)
-    flags = tiling.in_tissue_flags(tiling.padded_grid(tiling.outlines(rings)), rings).filter("four_pt")
-    return tiling.centres_in_holes(flags.select("slide_id", "region_id", "x", "y"), rings)
+    four = {k: v for k, v in tiling.four_point_offsets().items() if k != "c"}
+    passed = tiling.kept_by_intervals(rings, tiling.PATCH, four, False)
+    return tiling.centres_in_holes(passed, rings)
 
 
 def overlap_grid(spark: SparkSession, base: str) -> DataFrame:

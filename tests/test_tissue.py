@@ -19,7 +19,7 @@ def _rings(spark, rings):
 
 def _flags(spark, rings):
     df = _rings(spark, rings)
-    return tiling.in_tissue_flags(tiling.padded_grid(tiling.outlines(df)), df).toPandas()
+    return tiling.in_tissue_flags(df).toPandas()
 
 
 @pytest.mark.parametrize(
