@@ -187,6 +187,12 @@ def wide_layout(membership: DataFrame, splits) -> DataFrame:
     return wide
 
 
+def wide_to_membership(wide: DataFrame, splits) -> DataFrame:
+    """Read a wide layout back into (run_id, fold, split, slide_id) rows, dropping the padding."""
+    stacked = wide.unpivot(["run_id", "fold", "position"], list(splits), "split", "slide_id")
+    return stacked.filter(F.col("slide_id").isNotNull()).select("run_id", "fold", "split", "slide_id")
+
+
 def onehot_layout(membership: DataFrame) -> DataFrame:
     return membership.select(
         "run_id",

@@ -188,3 +188,11 @@ def test_early_stopping_and_best_config_against_pandas(spark, tables):
             assert ranked[run].mean_val_auc == pytest.approx(np.mean(aucs))
     order = sorted(ranked.values(), key=lambda r: (r.mean_best_loss, r.run_id))
     assert [r["rank"] for r in order] == list(range(1, len(order) + 1))
+
+
+def test_wide_layout_reads_back(spark, tables):
+    wide = splits.splits_wide(spark, tables)
+    back = splits.wide_to_membership(wide, ["val", "test"])
+    preds = load(tables, "slide_predictions").drop_duplicates(["run_id", "fold", "slide_id"])
+    expected = sorted(map(tuple, preds[["run_id", "fold", "split", "slide_id"]].values.tolist()))
+    assert sorted(map(tuple, back.collect())) == expected
