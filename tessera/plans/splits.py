@@ -331,6 +331,19 @@ FROM sl
 """
 
 
+def epoch_order(slides: DataFrame, mode: str = "shuffled", seed: int = SEED, epoch: int = 0) -> DataFrame:
+    """Bag order of one epoch without replacement: ``sequential`` (slide-id order) or
+    ``shuffled`` (a seeded hash of epoch and slide). Adds ``position`` from 0; the rank
+    is distributed, so no task holds the whole list."""
+    keyed = slides.withColumn("_g", F.lit(0))
+    if mode == "sequential":
+        order = [F.col("slide_id")]
+    else:
+        order = [seeded_draw(seed, F.lit(epoch), "slide_id"), F.col("slide_id")]
+    ranked = row_ranks(keyed, ["_g"], order)
+    return ranked.select(*slides.columns, (F.col("rank") - 1).alias("position"))
+
+
 def epoch_sample(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame:
     """One epoch of N class-balanced draws with replacement (N labelled slides).
 

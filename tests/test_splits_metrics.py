@@ -196,3 +196,13 @@ def test_wide_layout_reads_back(spark, tables):
     preds = load(tables, "slide_predictions").drop_duplicates(["run_id", "fold", "slide_id"])
     expected = sorted(map(tuple, preds[["run_id", "fold", "split", "slide_id"]].values.tolist()))
     assert sorted(map(tuple, back.collect())) == expected
+
+
+def test_epoch_orders_are_permutations(spark, small):
+    slides = splits.labelled_slides(spark, small).select("slide_id")
+    ids = sorted(r.slide_id for r in slides.collect())
+    seq = splits.epoch_order(slides, "sequential").orderBy("position").collect()
+    assert [r.slide_id for r in seq] == ids
+    a = [r.slide_id for r in splits.epoch_order(slides, "shuffled", epoch=0).orderBy("position").collect()]
+    b = [r.slide_id for r in splits.epoch_order(slides, "shuffled", epoch=1).orderBy("position").collect()]
+    assert sorted(a) == ids and sorted(b) == ids and a != b
