@@ -14,6 +14,22 @@ from pyspark.sql import functions as F
 from tessera.functions.paths import extension, file_name, folder, is_slide_file, stem
 
 
+def list_files(spark, roots: list[str]) -> DataFrame:
+    """A live listing of every file under the given roots, in the layout of the
+    listing table (``path, length, modified_at, listed_at``; no level sizes).
+
+    Uses the binary-file source with recursive lookup and selects no content, so
+    file bytes are never read.
+    """
+    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(roots))
+    return df.select(
+        F.regexp_replace("path", "^file:", "").alias("path"),
+        F.col("length").cast("long").alias("length"),
+        F.col("modificationTime").alias("modified_at"),
+        F.current_timestamp().alias("listed_at"),
+    )
+
+
 def scan_slide_files(listing: DataFrame) -> DataFrame:
     """Slide files among all listed files: ``path, folder, slide_id, extension, length``."""
     return listing.filter(is_slide_file("path")).select(
