@@ -155,6 +155,27 @@ def scale_contours(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+SCALE_CONTOURS_SQL = r"""
+WITH f AS (
+  SELECT regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^(.*)\.[^.]*$', 1) AS slide_id,
+         arg_min(level_dims, path) AS dims
+  FROM slide_files
+  WHERE level_dims IS NOT NULL
+    AND lower(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '\.([^.]*)$', 1)) IN ('svs', 'ndpi', 'tif', 'mrxs')
+  GROUP BY 1
+), rings AS (SELECT DISTINCT ON (slide_id, region_id, ring_id) * FROM tissue_contours),
+s AS (
+  SELECT r.slide_id, r.region_id, r.ring_id, len(r.points)::INTEGER AS n_points,
+         [trunc(p.x * (f.dims[3].width::DOUBLE / f.dims[1].width))::BIGINT FOR p IN r.points] AS xs,
+         [trunc(p.y * (f.dims[3].height::DOUBLE / f.dims[1].height))::BIGINT FOR p IN r.points] AS ys
+  FROM rings r JOIN f USING (slide_id) WHERE len(f.dims) > 2
+)
+SELECT slide_id, region_id, ring_id, n_points, list_min(xs)::INTEGER AS min_x, list_min(ys)::INTEGER AS min_y,
+       list_max(xs)::INTEGER AS max_x, list_max(ys)::INTEGER AS max_y
+FROM s
+"""
+
+
 def select_regions(spark: SparkSession, base: str) -> DataFrame:
     """Kept regions after each slide's keep and exclude lists (numbers among kept regions)."""
     kept = kept_regions(_rings(spark, base))
