@@ -565,3 +565,16 @@ def load_fold_models(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce("_head", "_heads").alias("n_classes"),
         (F.col("_shapes") & has_all).alias("valid"),
     )
+
+
+LOAD_FOLD_MODELS_SQL = r"""
+WITH w AS (SELECT DISTINCT ON (run_id, fold, name) * FROM model_weights)
+SELECT run_id, fold, count(*)::INTEGER AS n_tensors, sum(len("values"))::BIGINT AS n_params,
+       max(CASE WHEN name = 'attn_c.w' THEN shape[1] END)::INTEGER AS n_branches,
+       coalesce(max(CASE WHEN name = 'head.w' THEN shape[1] END),
+                count(*) FILTER (WHERE regexp_full_match(name, 'head\.[0-9]+\.w')))::INTEGER AS n_classes,
+       bool_and(list_reduce(shape, lambda a, b: a * b) = len("values"))
+         AND count(*) FILTER (WHERE name IN ('proj.w', 'proj.b', 'attn_a.w', 'attn_a.b', 'attn_b.w', 'attn_b.b',
+                                             'attn_c.w', 'attn_c.b')) = 8 AS valid
+FROM w GROUP BY 1, 2
+"""
