@@ -264,6 +264,21 @@ def bag_loss(spark: SparkSession, base: str) -> DataFrame:
     return rows.select("run_id", "fold", "slide_id", ce.alias("ce"), svm.alias("svm"), (BAG_WEIGHT * ce).alias("total"))
 
 
+BAG_LOSS_SQL = r"""
+WITH s AS (
+  SELECT run_id, fold, slide_id, y,
+         [CASE WHEN v > 0 THEN ln(v) ELSE '-inf'::DOUBLE END FOR v IN probs] AS s
+  FROM slide_predictions
+)
+SELECT run_id, fold, slide_id, -s[y + 1] AS ce,
+       CASE WHEN s[y + 1] = '-inf'::DOUBLE THEN 'inf'::DOUBLE
+            ELSE ln(list_sum([exp(CASE WHEN j = y THEN 0 ELSE 1 + s[j + 1] - s[y + 1] END) FOR j IN range(len(s))]))
+       END AS svm,
+       0.7 * -s[y + 1] AS total
+FROM s
+"""
+
+
 def epoch_curves(spark: SparkSession, base: str) -> DataFrame:
     """Per-epoch learning curves, the latest logged entry winning after restarts."""
     return training_log.latest_entries(read_table(spark, base, "epoch_log"))
