@@ -185,6 +185,25 @@ def fold_summary(spark: SparkSession, base: str) -> DataFrame:
     return out.select("run_id", "fold", "val_auc", "test_auc", "val_acc", "test_acc")
 
 
+FOLD_SUMMARY_SQL = r"""
+WITH c AS (SELECT run_id, max(len(probs)) AS n FROM slide_predictions GROUP BY 1),
+b AS (SELECT p.*, c.n FROM slide_predictions p JOIN c USING (run_id)),
+p AS (SELECT run_id AS g1, fold::VARCHAR || '/' || split AS g2, k AS g3, probs[k + 1] AS s, (y = k) AS pos
+      FROM b, range(n) t(k) WHERE n > 2 OR k = 1),
+pos AS (SELECT * FROM p WHERE pos), neg AS (SELECT * FROM p WHERE NOT pos),
+""" + _AUC_PAIRS + r""",
+auc AS (SELECT g1 AS run_id, g2, avg(num / den) AS auc FROM pairs GROUP BY 1, 2),
+acc AS (SELECT run_id, fold, split, fold::VARCHAR || '/' || split AS g2, avg((y = y_hat)::DOUBLE) AS acc
+        FROM slide_predictions GROUP BY 1, 2, 3),
+m AS (SELECT acc.run_id, acc.fold, acc.split, acc.acc, auc.auc FROM acc LEFT JOIN auc USING (run_id, g2))
+SELECT f.run_id, f.fold,
+       max(auc) FILTER (WHERE split = 'val') AS val_auc, max(auc) FILTER (WHERE split = 'test') AS test_auc,
+       max(acc) FILTER (WHERE split = 'val') AS val_acc, max(acc) FILTER (WHERE split = 'test') AS test_acc
+FROM (SELECT DISTINCT run_id, fold FROM slide_predictions) f LEFT JOIN m USING (run_id, fold)
+GROUP BY 1, 2
+"""
+
+
 def ranked_predictions(spark: SparkSession, base: str) -> DataFrame:
     """Top three class names and probabilities per slide, with its bag size."""
     p = _predictions(spark, base).filter(F.col("run_id") == "r_sub")
