@@ -191,6 +191,34 @@ def select_regions(spark: SparkSession, base: str) -> DataFrame:
     return lists.filter(chosen & ~dropped).select("slide_id", "region_id", "kept_index")
 
 
+def _id_list_sql(col: str) -> str:
+    return (f"CASE WHEN trim({col}) IS NULL OR trim({col}) = '' OR lower(trim({col})) = 'none' THEN []::INTEGER[] "
+            f"ELSE list_transform(string_split(trim({col}), ','), lambda v: trim(v)::INTEGER) END")
+
+
+SELECT_REGIONS_SQL = r"""
+WITH """ + _SHOELACE_SQL + r""",
+r AS (
+  SELECT slide_id, region_id, max(area) FILTER (WHERE ring_id = 0) AS o,
+         coalesce(sum(area) FILTER (WHERE ring_id <> 0), 0) AS hsum
+  FROM a GROUP BY 1, 2
+), k AS (
+  SELECT slide_id, region_id, (row_number() OVER (PARTITION BY slide_id ORDER BY region_id) - 1)::INTEGER AS kept_index
+  FROM r WHERE o IS NOT NULL AND o - hsum > 0 AND o - hsum > 26214400
+), pr AS (SELECT keep_ids AS pk, exclude_ids AS pe FROM presets WHERE preset = 'default_fp'),
+l AS (
+  SELECT k.slide_id, k.region_id, k.kept_index,
+         coalesce(pl.keep_ids, pr.pk) AS kt, coalesce(pl.exclude_ids, pr.pe) AS et
+  FROM k LEFT JOIN process_list pl USING (slide_id) CROSS JOIN pr
+), parsed AS (
+  SELECT slide_id, region_id, kept_index, """ + _id_list_sql("kt") + r""" AS keep, """ + _id_list_sql("et") + r""" AS excl
+  FROM l
+)
+SELECT slide_id, region_id, kept_index FROM parsed
+WHERE (len(keep) = 0 OR list_contains(keep, kept_index)) AND NOT list_contains(excl, kept_index)
+"""
+
+
 def tissue_mask(spark: SparkSession, base: str) -> DataFrame:
     """Tissue cells on a 256 px grid: regions painted largest first, holes cleared,
     the last region painted over a cell deciding it."""
