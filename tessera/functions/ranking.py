@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 _UNBOUNDED = Window.unboundedPreceding
 
 
@@ -39,11 +41,18 @@ def prefix_sums(
 
     Rows must be unique in (group, order); ties must be resolved by the caller,
     usually by aggregating to distinct keys first.
+
+    The range-partitioned rows are stored with their partition tag before they
+    are used. Planned twice, the range exchange would sample its boundaries
+    twice, and the tags of the rows and of the partition totals would disagree.
     """
+    checkpoint_root(df.sparkSession)
     names = list(weights)
     base = df.select("*", *[expr.alias(name) for name, expr in weights.items()])
-    ranged = base.repartitionByRange(*[F.col(g) for g in group_cols], *order_exprs).withColumn(
-        "_pid", F.spark_partition_id()
+    ranged = (
+        base.repartitionByRange(*[F.col(g) for g in group_cols], *order_exprs)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint()
     )
     local_w = Window.partitionBy(*group_cols, "_pid").orderBy(*order_exprs).rowsBetween(_UNBOUNDED, -1)
     local = ranged.select(

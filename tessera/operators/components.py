@@ -1,9 +1,11 @@
-"""Connected components of a distributed graph by iterative minimum-label propagation.
-
-Vertices and edges are DataFrames; every round is one join and one grouped
-minimum, and the labels are checkpointed to the cluster's checkpoint folder so
-the lineage stays short. The number of rounds is bounded by the graph
-diameter; the driver only sees one count per round.
+"""Connected components of a distributed graph by hooking and pointer jumping.
+
+Vertices and edges are DataFrames. Every vertex points to a smaller vertex of
+its component. A round reads the label of every label, offers it to the
+neighbours and to the neighbours' own labels, and keeps the smallest offer, so
+long chains shrink by half or more each time and the number of rounds grows
+with the logarithm of the longest path. Labels are checkpointed to the
+cluster's checkpoint folder each round; the driver only sees one flag.
 """
 
 from __future__ import annotations
@@ -13,10 +15,8 @@ from pyspark.sql import functions as F
 
 from tessera.session import checkpoint_root
 
-MAX_ROUNDS = 200
-
 
-def min_label_components(vertices: DataFrame, edges: DataFrame, keys=("slide_id",), max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def min_label_components(vertices: DataFrame, edges: DataFrame, keys=("slide_id",)) -> DataFrame:
     """``vertices``: keys + ``v``; ``edges``: keys + ``a``, ``b`` (undirected).
 
     Returns keys + ``v``, ``label`` where label is the smallest vertex id of
@@ -27,15 +27,24 @@ def min_label_components(vertices: DataFrame, edges: DataFrame, keys=("slide_id"
     both = edges.select(*keys, "a", "b").unionByName(edges.select(*keys, F.col("b").alias("a"), F.col("a").alias("b")))
     both = both.filter(F.col("a") != F.col("b")).distinct().checkpoint()
     labels = vertices.select(*keys, "v", F.col("v").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        proposals = both.join(labels.withColumnRenamed("v", "a"), [*keys, "a"]).select(
-            *keys, F.col("b").alias("v"), "label"
+    while True:
+        top = labels.select(*keys, F.col("v").alias("label"), F.col("label").alias("top"))
+        pointed = labels.join(top, [*keys, "label"])
+        offers = both.join(pointed.select(*keys, F.col("v").alias("a"), "top"), [*keys, "a"]).join(
+            labels.select(*keys, F.col("v").alias("b"), "label"), [*keys, "b"]
+        )
+        updated = (
+            pointed.select(*keys, "v", F.explode(F.array("label", "top")).alias("label"))
+            .unionByName(
+                offers.select(*keys, F.explode(F.array("b", "label")).alias("v"), F.col("top").alias("label"))
+            )
+            .groupBy(*keys, "v")
+            .agg(F.min("label").alias("label"))
+            .checkpoint()
         )
-        updated = labels.unionByName(proposals).groupBy(*keys, "v").agg(F.min("label").alias("label")).checkpoint()
         changed = updated.join(labels.withColumnRenamed("label", "_old"), [*keys, "v"]).filter(
             F.col("label") != F.col("_old")
-        ).limit(1).count()
+        )
         labels = updated
-        if changed == 0:
+        if changed.isEmpty():
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -227,46 +227,33 @@ def instance_loss(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# Quantile grid of the percentile sketch and the bag size above which it is used.
+# Quantile grid of the percentile sketch.
 SKETCH_POINTS = 1000
-EXACT_RANK_LIMIT = 20_000
 
 
 def approx_attention_percentiles(spark: SparkSession, base: str) -> DataFrame:
-    """Per-patch attention percentile, approximate for very large bags.
+    """Per-patch attention percentile from a per-slide quantile sketch.
 
-    Bags up to ``EXACT_RANK_LIMIT`` patches are ranked exactly in a bounded
-    window. Larger bags use a per-slide quantile sketch (a mergeable
-    aggregate): the counts of grid quantiles below and at-or-below a score give
-    its rank within n / ``SKETCH_POINTS``, i.e. within 0.1 percentile points plus
-    the sketch error.
+    The sketch is a mergeable aggregate, so a slide of any size is summarised
+    without gathering its patches. The counts of grid quantiles below and
+    at-or-below a score give its rank within n / ``SKETCH_POINTS``, i.e. within
+    0.1 percentile points plus the sketch error.
     """
     _, scored = _scored(spark, base, BINARY_RUN, [0], with_hidden=False)
     scores = scored.select("patch_id", "slide_id", F.col("a")[0].alias("score"))
-    sizes = scores.groupBy("slide_id").agg(F.count(F.lit(1)).alias("n"))
-    rows = scores.join(sizes, "slide_id")
-    small = rows.filter(F.col("n") <= EXACT_RANK_LIMIT)
-    large = rows.filter(F.col("n") > EXACT_RANK_LIMIT)
-    w = Window.partitionBy("slide_id").orderBy("score")
-    wt = Window.partitionBy("slide_id", "score")
-    exact = small.select(
-        "patch_id",
-        "slide_id",
-        "score",
-        (100.0 * ((F.rank().over(w) - 1) + (F.count(F.lit(1)).over(wt) + 1) / 2.0) / F.col("n")).alias("pct"),
-    )
     grid = [i / SKETCH_POINTS for i in range(SKETCH_POINTS + 1)]
-    sketch = large.groupBy("slide_id").agg(F.percentile_approx("score", grid, 100_000).alias("q"))
-    est = large.join(sketch, "slide_id")
+    sketch = scores.groupBy("slide_id").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("score", grid, 100_000).alias("q")
+    )
+    est = scores.join(sketch, "slide_id")
     c_lt = F.size(F.filter("q", lambda v: v < F.col("score")))
     c_le = F.size(F.filter("q", lambda v: v <= F.col("score")))
     step = F.col("n") / SKETCH_POINTS
     lt_hat = F.greatest(c_lt - 1, F.lit(0)) * step
     le_hat = F.least(F.col("n").cast("double"), c_le * step)
-    approx = est.select(
+    return est.select(
         "patch_id", "slide_id", "score", (100.0 * (lt_hat + le_hat + 1) / (2.0 * F.col("n"))).alias("pct")
     )
-    return exact.unionByName(approx)
 
 
 def evaluate_fold_models(spark: SparkSession, base: str) -> DataFrame:

@@ -104,11 +104,10 @@ def test_max_instance(spark, small):
 
 
 def test_approx_percentiles_within_bound(spark, small):
-    approx = {r.patch_id: r.pct for r in scoring.approx_attention_percentiles(spark, small).collect()}
-    top = {(r.patch_id): r.pct for r in scoring.slide_explanation_top5(spark, small).collect()}
-    assert top
-    for pid, pct in top.items():
-        assert abs(approx[pid] - pct) <= 1.0
+    got = scoring.approx_attention_percentiles(spark, small).toPandas()
+    exact = 100.0 * got.groupby("slide_id").score.rank() / got.groupby("slide_id").score.transform("size")
+    assert len(got)
+    assert (got.pct - exact).abs().max() <= 1.0
 
 
 def _labels_binary(base):
