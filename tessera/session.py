@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -52,6 +51,17 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tessera/{job}/{uuid.uuid4().hex}"
 
 
+def store_step(df: DataFrame, job: str) -> DataFrame:
+    """Write the rows of a step to the shared folder once and read them back.
+
+    This cuts the lineage, survives lost executors, and computes the step once,
+    where ``checkpoint()`` computes its last stage twice.
+    """
+    path = job_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code can open a local path."""
     if path.startswith("file://"):
@@ -59,8 +69,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def ensure_folder(path: str) -> None:
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(local_path(path), exist_ok=True)

@@ -13,7 +13,7 @@ def spark():
 
     session = local_session(cores=4, shuffle_partitions=8)
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tessera-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-test-"))
     yield session
 
 
