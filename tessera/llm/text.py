@@ -43,3 +43,8 @@ def shingle_set(text: bytes | None, width: int) -> np.ndarray:
     width = min(width, len(words))
     n = len(words) - width + 1
     return np.unique(chain_hashes([hashes[k : k + n] for k in range(width)]))
+
+
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once, even where ``body`` uses it inside a lambda."""
+    return F.transform(F.array(value), body)[0]
