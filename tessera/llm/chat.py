@@ -102,10 +102,10 @@ def parse_conversation(text: Column) -> Column:
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format linear conversations (``conv_id``, ``turn``, ``role``, ``text``) and describe each from the stored output.
 
-    Each row replies to the one before it, by turn; rows of the same turn follow each other by role and text.
+    Each row replies to the one before it, by turn, those without one last; rows of the same turn follow each other by role and text.
     Rows without ``conv_id`` are one conversation.
     """
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     messages = conversations.select(
         F.struct("conv_id").alias("tree_id"), F.row_number().over(order).alias("message_id"), "role", "text",
         F.lit(0.0).alias("score"),
