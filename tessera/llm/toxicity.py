@@ -1,7 +1,8 @@
 """Toxicity from the nearest labelled examples by TF-IDF cosine.
 
 Terms are words and their beginnings of 4 to 6 letters, which catches inflected and compound forms. The terms
-that toxic examples hold far more often than others are the vocabulary. One pass over the
+that toxic examples hold far more often than others are the vocabulary. How many different
+marked words a text holds is a term too, as one of them may be there by chance. One pass over the
 documents counts those terms in whole texts, and their document frequencies come from all documents.
 
 The examples are kept as an inverted index in blocks of ``BLOCK`` examples. Each block knows the largest weight of each
@@ -28,6 +29,9 @@ from tessera.sources.tables import read_table
 # Labelled examples that are learned from, at most about this many.
 MAX_EXAMPLES = 20_000
 PREFIXES = (4, 5, 6)
+# The terms for one, two, three, and four or more different marked words, and their count in a text.
+AMOUNTS = ("#1", "#2", "#3", "#4")
+AMOUNT_COUNT = 8
 # A term counts if toxic examples hold it this many standard deviations more often than chance.
 MIN_DEVIATIONS = 6.0
 MIN_TOXIC_EXAMPLES = 5
@@ -84,9 +88,13 @@ def term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
         found = []
         for text in column:
             total: Counter = Counter()
+            marked = set()
             for word in _WORDS.findall(text.lower()) if text else ():
-                if word[:4] in begins:
-                    total.update(vocabulary[t] for t in terms_of(word) if t in vocabulary)
+                if word[:4] in begins and (known := [vocabulary[t] for t in terms_of(word) if t in vocabulary]):
+                    total.update(known)
+                    marked.add(word)
+            if marked:
+                total[vocabulary[AMOUNTS[min(len(marked), len(AMOUNTS)) - 1]]] = AMOUNT_COUNT
             found.append(total)
         return pd.DataFrame({"terms": [list(c) for c in found], "counts": [list(c.values()) for c in found]})
 
@@ -151,7 +159,7 @@ def score_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     draw = F.pmod(seeded_draw(23, "doc_id"), F.lit(1 << 20)) / float(1 << 20)
     chosen = labels.filter(draw < share).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = F.broadcast(chosen)  # bounded by MAX_EXAMPLES
-    terms = toxic_terms(docs.select("doc_id", "text").join(chosen, "doc_id"))
+    terms = [*toxic_terms(docs.select("doc_id", "text").join(chosen, "doc_id")), *AMOUNTS]
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     counted = store_step(term_counts(keyed, terms), "toxicity")
     held = counted.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n")).collect()
