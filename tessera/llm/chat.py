@@ -78,7 +78,7 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     chosen = paths.withColumn("branch", F.row_number().over(order)).filter(F.col("branch") <= branches)
 
     def pieces(turn: Column) -> Column:
-        role = F.regexp_replace(escape(F.coalesce(turn["role"], F.lit(""))), "\n", "\\\\\\\\\n")
+        role = F.replace(escape(F.coalesce(turn["role"], F.lit(""))), F.lit("\n"), F.lit("\\\n"))
         body = escape(F.coalesce(turn["text"], F.lit("")))
         loss = F.coalesce(turn["role"] == "assistant", F.lit(False))
         return F.array(

@@ -66,9 +66,10 @@ def sampling_rates(docs: DataFrame) -> DataFrame:
     """Adds ``topic``, ``n_tokens``, ``rate`` and ``copies`` to ``docs`` (``doc_id``, ``text``, ``source``, ``lang``).
 
     ``copies`` is the rate rounded up or down by a draw that depends only on ``doc_id``, so its expected
-    value is the rate. A text without words counts no tokens and is seen zero times.
+    value is the rate. A text without words counts no tokens and is seen zero times. Columns of ``docs``
+    with the names of the added ones are replaced.
     """
-    docs = docs.withColumn("topic", topic_of(F.coalesce("text", F.lit("")))).withColumn(
+    docs = docs.drop("topic", "n_tokens", "rate", "copies").withColumn("topic", topic_of(F.coalesce("text", F.lit("")))).withColumn(
         "n_tokens", F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
     )
     dimensions = list(TEMPERATURES)
@@ -81,8 +82,8 @@ def sampling_rates(docs: DataFrame) -> DataFrame:
     )
     rated = join_on(docs, F.broadcast(rates) if sums["n"] <= BROADCAST_CELLS else rates, dimensions)
     draw = F.pmod(seeded_draw(SEED, F.coalesce("doc_id", F.lit(-1))), F.lit(1 << 30)) / float(1 << 30)
-    copies = F.when(F.col("n_tokens") > 0, F.floor(F.col("rate") + draw)).otherwise(0)
-    return rated.withColumn("copies", copies.cast("int"))
+    rated = rated.withColumn("rate", F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0))
+    return rated.withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
 
 
 def mixture(spark: SparkSession, base: str) -> DataFrame:
@@ -93,5 +94,5 @@ def mixture(spark: SparkSession, base: str) -> DataFrame:
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The sampled documents, each once, with ``copies``: how often a training run should see it."""
-    rated = sampling_rates(docs.drop("topic", "n_tokens", "rate", "copies"))
+    rated = sampling_rates(docs)
     return rated.filter("copies > 0")

@@ -185,4 +185,4 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
     keys = kept.groupBy("component_id").agg(F.min("text_key").alias("_key")).select(F.col("component_id").alias("_id"), "_key")
     rows = docs.withColumn("_text_key", F.xxhash64("text"))
     match = rows["doc_id"].eqNullSafe(keys["_id"]) & (rows["_text_key"] == keys["_key"])
-    return rows.join(keys, match).dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)
+    return rows.join(keys, match, "left_semi").dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)

@@ -144,12 +144,27 @@ def _plain(item: str) -> str:
     return item[1:-2] if item.endswith(")+") else item
 
 
+def _with_groups(items: list[str], bodies: set[str]) -> list[str]:
+    """Write a group that other streams repeat as repeated, where this one has it once."""
+    out, i = [], 0
+    while i < len(items):
+        text, end = items[i], i + 1
+        while text not in bodies and end < len(items) and any(b.startswith(text) for b in bodies):
+            text += items[end]
+            end += 1
+        found = text in bodies
+        out.append(f"({text})+" if found else items[i])
+        i = end if found else i + 1
+    return out
+
+
 def align(streams: list[str]) -> str:
     """One expression for all streams: items that only some have are optional (``?``)."""
-    streams = sorted(streams)
-    wrapper = streams[0].split()
-    for stream in streams[1:]:
-        other, merged = stream.split(), []
+    split = [stream.split() for stream in sorted(streams)]
+    bodies = {_plain(item) for items in split for item in items if item.removesuffix("?").endswith(")+")}
+    wrapper, *others = [_with_groups(items, bodies) for items in split]
+    for other in others:
+        merged: list[str] = []
         matcher = SequenceMatcher(None, [_plain(x) for x in wrapper], [_plain(x) for x in other], autojunk=False)
         for kind, a, b, c, d in matcher.get_opcodes():
             if kind == "equal":
