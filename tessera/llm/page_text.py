@@ -183,12 +183,12 @@ def region_of(wrapper: str) -> str:
 
 
 def main_text(page: str | None, region: str) -> str:
-    """Text blocks inside ``region`` and outside marked elements, one on each line. A page that lacks the
-    region gives all its unmarked blocks."""
+    """Text blocks inside ``region`` and outside marked elements, with an empty line between them. A page that
+    lacks the region gives all its unmarked blocks."""
     found = [(text, around) for text, around in read_blocks(page or "") if around or not text.startswith("<")]
     kept = [(text, around) for text, around in found if not any(s.endswith("!") for s in around)]
     inside = [text for text, around in kept if region in around]
-    return "\n".join(inside or [text for text, _ in kept])
+    return "\n\n".join(inside or [text for text, _ in kept])
 
 
 @F.pandas_udf(StringType())
