@@ -2,9 +2,10 @@
 
 A gear hash rolls over the bytes of each text. A chunk ends at a word end where the hash of the
 last ``GEAR_BYTES`` bytes has ``CUT_BITS`` zero bits, so chunks depend only on nearby text: an
-insertion changes the chunks around it and no others. Chunks are deduplicated by digest: the
-document with the smallest ``doc_id`` keeps a chunk. Chunks are a few words long, and common ones
-repeat by chance; only a run of repeated chunks of at least ``MIN_WORDS`` words is removed.
+insertion changes the chunks around it and no others. Chunks are a few words long, and common ones
+repeat by chance, the more so the larger the corpus. So the unit that is looked up is a passage: the chunks from
+one cut on, up to the first cut that makes at least ``MIN_WORDS`` words. Passages are deduplicated by digest: the
+document with the smallest ``doc_id`` keeps a passage, and later documents lose it.
 """
 
 from __future__ import annotations
@@ -47,24 +48,38 @@ def chunk_ends(text: bytes) -> np.ndarray:
     return np.append(ends, len(data))
 
 
-def chunk_digests(text: bytes, ends: np.ndarray) -> np.ndarray:
-    pieces = (text[a:b].strip() for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()))
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(ends)).view(np.int64)
+def passages(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the passage that begins at every cut; the last cuts have too few words behind them."""
+    data = np.frombuffer(text, np.uint8)
+    bounds = np.append(0, chunk_ends(text))
+    space = _SPACE[data]
+    word_starts = np.flatnonzero(~space & np.append(True, space[:-1])) if len(data) else bounds[:0]
+    words_before = np.searchsorted(word_starts, bounds)
+    last = np.searchsorted(words_before, words_before + MIN_WORDS)
+    full = last < len(bounds)
+    return bounds[full], bounds[last[full]]
 
 
-def repeated_spans(text: bytes, repeated: np.ndarray) -> list[tuple[int, int]]:
-    """Byte spans of the runs of chunks whose digests are in ``repeated`` and that hold ``MIN_WORDS`` words."""
-    ends = chunk_ends(text)
-    known = np.isin(chunk_digests(text, ends), repeated)
-    edges = np.flatnonzero(np.diff(known.astype(np.int8), prepend=0, append=0))
-    bounds = np.append(0, ends)
-    spans = [(int(bounds[a]), int(bounds[b])) for a, b in edges.reshape(-1, 2)]
-    return [(a, b) for a, b in spans if len(text[a:b].split()) >= MIN_WORDS]
+def passage_digests(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    pieces = (text[a:b].strip() for a, b in zip(starts.tolist(), ends.tolist()))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(ends)).view(np.int64)
 
 
-def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def repeated_spans(text: bytes, repeated: np.ndarray) -> list[tuple[int, int]]:
+    """Byte spans covered by the passages whose digests are in ``repeated``."""
+    starts, ends = passages(text)
+    spans: list[tuple[int, int]] = []
+    known = np.isin(passage_digests(text, starts, ends), repeated)
+    for a, b in zip(starts[known].tolist(), ends[known].tolist()):
+        if spans and a <= spans[-1][1]:
+            a = spans.pop()[0]
+        spans.append((a, b))
+    return spans
+
+
+def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        digests = [np.unique(chunk_digests(text, chunk_ends(text))) if text else None for text in pdf["body"]]
+        digests = [np.unique(passage_digests(text, *passages(text))) if text else None for text in pdf["body"]]
         yield pd.DataFrame({"doc_id": pdf["doc_id"], "digests": digests})
 
 
@@ -93,12 +108,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     document whose whole text is repeated stays with what is left, which may be empty.
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("body"))
-    chunks = texts.mapInPandas(_chunks, "doc_id long, digests array<long>").select(
+    found = texts.mapInPandas(_passages, "doc_id long, digests array<long>").select(
         "doc_id", F.explode("digests").alias("digest")
     )
-    owners = chunks.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    owners = found.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     repeated = (
-        chunks.join(owners, "digest").filter("doc_id > owner")
+        found.join(owners, "digest").filter("doc_id > owner")
         .groupBy(F.col("doc_id").alias("_repeats_id")).agg(F.collect_set("digest").alias("_repeats"))
     )
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])

@@ -115,9 +115,20 @@ def test_chunks_cover_the_text_and_resist_insertions():
     text = " ".join(_words(np.random.default_rng(5), 500)).encode()
     ends = repeated_passages.chunk_ends(text)
     shifted = b"an insertion " + text
-    known = np.isin(repeated_passages.chunk_digests(text, ends), repeated_passages.chunk_digests(shifted, repeated_passages.chunk_ends(shifted)))
     assert ends[-1] == len(text) and (np.diff(ends) > 0).all()
-    assert known[4:].all()
+    digests, others = [repeated_passages.passage_digests(t, *repeated_passages.passages(t)) for t in (text, shifted)]
+    assert np.isin(digests, others)[4:].all()
+    assert repeated_passages.repeated_spans(b"too short", np.empty(0, np.int64)) == []
+
+
+def test_a_text_of_common_phrases_is_no_repeat(spark):
+    """Each phrase of the last text is in an earlier one, but no long passage is."""
+    rng = np.random.default_rng(7)
+    phrases = [" ".join(_words(rng, 15)) for _ in range(12)]
+    rows = [(k, " ".join([*_words(rng, 20), phrase, *_words(rng, 20)])) for k, phrase in enumerate(phrases)]
+    rows.append((99, " ".join(phrases)))
+    cleaned = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in cleaned.collect()} == dict(rows)
 
 
 def test_fingerprints_follow_edits_and_order(spark):
@@ -198,9 +209,9 @@ def test_pages_give_their_article(spark):
     other = PAGE % "<li><a href='/y'>m</a></li>"
     wrapper = page_text.align([page_text.page_stream(page), page_text.page_stream(other), page_text.page_stream("<body><hr>x")])
     assert "<body> " in wrapper and "(<li>#</li>)+? </ul>?" in wrapper and "<article>?" in wrapper
-    assert page_text.main_text(page, "article") == "A & B\nOne two three\nx <b> y"
+    assert page_text.main_text(page, "article") == "A & B\n\nOne two three\n\nx <b> y"
     assert page_text.main_text("just text", "article") == "just text"
-    assert page_text.main_text("<p>a<div class=sidebar>s</div>b <", "body") == "a\nb <"
+    assert page_text.main_text("<p>a<div class=sidebar>s</div>b <", "body") == "a\n\nb <"
     rows = [("http://h/1", page), ("http://h/2", other), (None, None), ("bad", "")]
     out = page_text.infer_wrappers(spark.createDataFrame(rows, "url string, html string")).collect()
     assert {r.host: page_text.region_of(r.wrapper) for r in out} == {"h": "article", "": ""}
