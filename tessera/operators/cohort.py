@@ -34,9 +34,9 @@ def build_manifest(listing: DataFrame, slide_labels: DataFrame) -> DataFrame:
 
 
 def parse_id_list(col) -> F.Column:
-    """``'0, 7'`` → [0, 7]; ``none``, empty or null → []."""
+    """``'0, 7'`` → [0, 7]; ``none``, empty or null → []. Entries that aren't numbers are left out."""
     text = F.trim(F.col(col) if isinstance(col, str) else col)
-    parts = F.transform(F.split(text, ","), lambda s: F.trim(s).cast("int"))
+    parts = F.array_compact(F.transform(F.split(text, ","), lambda s: F.trim(s).try_cast("int")))
     return F.when(text.isNull() | (text == "") | (F.lower(text) == "none"), F.array().cast("array<int>")).otherwise(
         parts
     )

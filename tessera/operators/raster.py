@@ -308,10 +308,6 @@ def component_pieces(tiles: DataFrame, with_pixels: bool = False, background: bo
     return _by_centre(tiles, fn, COMPONENT_SCHEMA)
 
 
-def tile_pixels_schema(fields) -> T.StructType:
-    return T.StructType([T.StructField(n, t) for n, t in fields])
-
-
 # Clockwise 8-neighbourhood in image coordinates (y grows downwards), starting west.
 CLOCKWISE = [(-1, 0), (-1, -1), (0, -1), (1, -1), (1, 0), (1, 1), (0, 1), (-1, 1)]
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.labels import SUBTYPE_CLASSES, SUBTYPE_NAMES, majority_case_labels, slide_labels
 from tessera.functions.ranking import row_ranks, seeded_draw
+from tessera.operators.cohort import class_counts
 from tessera.session import job_folder
 from tessera.sources.tables import read_ordered, read_table
 
@@ -164,10 +165,7 @@ def create_splits_cohort(spark: SparkSession, base: str) -> DataFrame:
     descriptor_layout(keyed.withColumn("y", F.col("label")), len(SUBTYPE_NAMES), ["train", "val", "test"]).write.mode(
         "overwrite"
     ).parquet(f"{out}/descriptor")
-    summary = slides.groupBy("label").agg(
-        F.count(F.lit(1)).alias("n_slides"), F.count_distinct("case_id").alias("n_cases")
-    )
-    summary.write.mode("overwrite").parquet(f"{out}/class_summary")
+    class_counts(slides).write.mode("overwrite").parquet(f"{out}/class_summary")
     leaks = stored.groupBy("fold", "case_id").agg(F.count_distinct("split").alias("_k")).filter("_k > 1")
     slide_leaks = stored.groupBy("fold", "slide_id").agg(F.count_distinct("split").alias("_k")).filter("_k > 1")
     if leaks.limit(1).count() or slide_leaks.limit(1).count():

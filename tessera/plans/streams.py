@@ -2,7 +2,7 @@
 
 Each job streams a table folder with ``availableNow``, commits to a checkpoint
 under the cluster's checkpoint folder, and returns the final state read back
-from its sink.
+from its sink. A job called again with the same ``run`` resumes from its last commit.
 """
 
 from __future__ import annotations
@@ -17,23 +17,23 @@ from tessera.sources.tables import read_table
 from tessera.streaming import jobs
 
 
-def stream_slide_arrivals(spark: SparkSession, base: str) -> DataFrame:
+def stream_slide_arrivals(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """Manifest built from the stream of listed files: each slide once, with its case and first listing."""
-    out = job_folder(spark, "arrivals")
+    out = job_folder(spark, "arrivals", run)
     jobs.slide_arrivals(spark, jobs._stream(spark, base, "slide_files"), f"{out}/updates", f"{out}/checkpoint")
     return jobs.latest_manifest(spark, f"{out}/updates")
 
 
-def stream_early_stopping(spark: SparkSession, base: str) -> DataFrame:
+def stream_early_stopping(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """Best validation epoch and stop epoch per run and fold, maintained from the training-log stream."""
-    out = job_folder(spark, "early_stopping")
+    out = job_folder(spark, "early_stopping", run)
     jobs.early_stopping_stream(spark, jobs._stream(spark, base, "epoch_log"), f"{out}/updates", f"{out}/checkpoint")
     return jobs.latest_stops(spark, f"{out}/updates")
 
 
-def stream_feature_ingest(spark: SparkSession, base: str) -> DataFrame:
+def stream_feature_ingest(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """Per-slide bag inventory of the patch store fed by the feature stream (each patch once)."""
-    out = job_folder(spark, "feature_ingest")
+    out = job_folder(spark, "feature_ingest", run)
     jobs.feature_ingest(spark, jobs._stream(spark, base, "patch_features"), f"{out}/store", f"{out}/checkpoint")
     return jobs.bag_inventory(read_slides(spark, f"{out}/store"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.operators import geometry as geo
 from tessera.operators import tiling
 from tessera.operators.cohort import parse_id_list
-from tessera.session import job_folder
+from tessera.session import job_folder, store_step
 from tessera.sources import files
 from tessera.sources.stores import completed_slides, read_slides, write_slides
 from tessera.sources.tables import read_table
@@ -382,13 +382,14 @@ def overlap_grid(spark: SparkSession, base: str) -> DataFrame:
     return tiling.keep_patches(rings, "four_pt_hard", shift=0.5, step=128)
 
 
-def patch_from_stored_contours(spark: SparkSession, base: str) -> DataFrame:
+def patch_from_stored_contours(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """Patching job reusing stored regions: tile every region of the slides marked
     for processing, keep four_pt patches out of holes, write coordinates per slide,
-    record a status per slide, and skip slides already written on a rerun."""
-    out = job_folder(spark, "coordinates")
+    record a status per slide. A second call with the same ``run`` skips the slides
+    that are written and adds to the status of the others."""
+    out = job_folder(spark, "coordinates", run)
     coords, status = patch_slides_from_contours(spark, base, out)
-    status.write.mode("overwrite").parquet(f"{out}_status")
+    status.write.mode("append").parquet(f"{out}_status")
     return coords
 
 
@@ -397,7 +398,7 @@ def patch_slides_from_contours(spark: SparkSession, base: str, out: str):
     as finished without patches) are skipped, so a rerun after a stop resumes."""
     plist = read_table(spark, base, "process_list", ["slide_id", "process"]).filter(F.col("process") == 1)
     done = completed_slides(spark, out).unionByName(completed_slides(spark, f"{out}_done")).distinct()
-    todo = plist.select("slide_id").join(done, "slide_id", "left_anti")
+    todo = store_step(plist.select("slide_id").join(done, "slide_id", "left_anti"), "pending_slides")
     rings = _rings(spark, base).join(todo, "slide_id", "left_semi")
     kept = tiling.keep_patches(rings, "four_pt").select(
         "slide_id", "region_id", "x", "y", F.lit(0).alias("patch_level"), F.lit(tiling.PATCH).alias("patch_size")

@@ -46,9 +46,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_folder(spark: SparkSession, job: str) -> str:
-    """A fresh output folder for one run of a job, under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/tessera/{job}/{uuid.uuid4().hex}"
+def job_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
+    """The output folder for one run of a job, under the checkpoint root. A named run finds
+    what it wrote before and goes on from there; without a name the folder is fresh."""
+    return f"{checkpoint_root(spark)}/tessera/{job}/{run or uuid.uuid4().hex}"
 
 
 def store_step(df: DataFrame, job: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.paths import extension, file_name, folder, is_slide_file, stem
+from tessera.functions.paths import extension, folder, is_slide_file, stem
 
 
 def list_files(spark, roots: list[str]) -> DataFrame:
@@ -98,7 +98,3 @@ def slide_file_per_slide(listing: DataFrame, require_levels: bool = True) -> Dat
         F.min_by(F.struct("path", "level_dims"), F.col("path")).alias("_f")
     )
     return best.select("slide_id", F.col("_f.path").alias("path"), F.col("_f.level_dims").alias("level_dims"))
-
-
-def listed_names(listing: DataFrame) -> DataFrame:
-    return listing.select("path", file_name("path").alias("name"))

@@ -38,8 +38,3 @@ def read_ordered(spark: SparkSession, base: str, name: str, columns=None) -> Dat
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )
-
-
-def order_key() -> F.Column:
-    """A struct that sorts rows in table order."""
-    return F.struct(F.col("_file"), F.col("_row"))

@@ -148,7 +148,10 @@ def early_stopping_stream(spark: SparkSession, source: DataFrame, out: str, chec
 def latest_stops(spark: SparkSession, out: str) -> DataFrame:
     updates = spark.read.parquet(out)
     latest = updates.groupBy("run_id", "fold").agg(F.max_by(F.struct(*STOP_SCHEMA.names[2:]), "batch_id").alias("_s"))
-    return latest.select("run_id", "fold", *[F.col(f"_s.{c}").alias(c) for c in STOP_SCHEMA.names[2:]])
+    # A fold without a usable validation loss has no best epoch yet.
+    return latest.filter("_s.best_epoch IS NOT NULL").select(
+        "run_id", "fold", *[F.col(f"_s.{c}").alias(c) for c in STOP_SCHEMA.names[2:]]
+    )
 
 
 def merge_features(spark: SparkSession, batch: DataFrame, store: str) -> None:

@@ -150,3 +150,24 @@ def test_tile_statistics_and_resize(spark, small, reference):
             part = img[r.cy: r.cy + 48, r.cx: r.cx + 48]
             assert r.sum_g == part[..., 1].sum()
             assert r.n_outside == 48 * 48 - part.shape[0] * part.shape[1]
+
+
+def test_tile_filters_match_pixel_counts(spark, small):
+    blank, share, norm = [
+        job(spark, small).toPandas().set_index(["slide_id", "bx", "by"])
+        for job in (raster.blank_patch_filter, raster.pixel_fraction_filter, raster.normalize_patches)
+    ]
+    tiles = load(small, "raster_blocks").drop_duplicates(["slide_id", "bx", "by"])
+    assert len(blank) == len(share) == len(norm) == len(tiles)
+    for t in tiles.itertuples():
+        key = (t.slide_id, t.bx, t.by)
+        px = np.frombuffer(t.data, np.uint8).reshape(-1, 3).astype(float)
+        high, low = px.max(axis=1), px.min(axis=1)
+        saturation = np.floor(255 * (high - low) / np.maximum(high, 1) + 0.5).mean()
+        means = px.mean(axis=0)
+        b, s, n = blank.loc[key], share.loc[key], norm.loc[key]
+        assert np.isclose(b.mean_sat, saturation) and np.allclose([b.mean_r, b.mean_g, b.mean_b], means)
+        assert (b.white, b.black) == (saturation < 5, (means < 40).all()) and b.keep == (not b.white and not b.black)
+        dark, light = (px < 20).all(axis=1).mean(), (px > 220).all(axis=1).mean()
+        assert np.allclose([s.black_share, s.white_share], [dark, light]) and (s.black, s.white) == (dark > 0.05, light > 0.2)
+        assert np.allclose([n.n_r, n.n_g, n.n_b], (means / 255 - [0.485, 0.456, 0.406]) / [0.229, 0.224, 0.225])
