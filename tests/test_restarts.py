@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from helpers import spark_rows
-from tessera.plans import streams, tissue
+from tessera.plans import jobs, streams, tissue
 from tessera.session import job_folder
 from tessera.sources.stores import read_slides, write_slides
 
@@ -23,6 +23,20 @@ def test_second_patching_run_skips_finished_slides(spark, small):
     assert spark_rows(spark.read.parquet(status)) == slides
 
 
+def test_second_segmentation_run_reports_finished_slides(spark, small):
+    run = uuid.uuid4().hex
+    first = {r.slide_id: r.status for r in jobs.segment_and_patch_cohort(spark, small, run).collect()}
+    second = {r.slide_id: r.status for r in jobs.segment_and_patch_cohort(spark, small, run).collect()}
+    assert "processed" in first.values()
+    assert second == {s: "already_exist" if v in ("processed", "failed_seg") else v for s, v in first.items()}
+
+
+def test_second_feature_run_keeps_the_store(spark, small):
+    run = uuid.uuid4().hex
+    first = spark_rows(jobs.extract_features_cohort(spark, small, run))
+    assert first and spark_rows(jobs.extract_features_cohort(spark, small, run)) == first
+
+
 def test_second_stream_run_reads_nothing_again(spark, odd):
     run = uuid.uuid4().hex
     first = spark_rows(streams.stream_slide_arrivals(spark, odd, run))
