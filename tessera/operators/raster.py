@@ -5,12 +5,13 @@ A raster is stored as tiles (``raster_blocks``): tile (bx, by) covers pixels
 x = tile·bx .. + w − 1, y = tile·by .. + h − 1, bytes row-major RGB. Pixel
 work stays in NumPy on whole tiles inside Arrow-batched tasks.
 
-Neighbourhood filters need pixels from adjacent tiles. Every tile is sent to
-the groups of itself and its eight neighbours (a halo exchange), so each group
-holds at most nine tiles and computes results for its centre tile only. A
-missing neighbour means the raster edge, where the filters apply their edge
-rules. One exchange covers the 7×7 median (3 px) and the 4×4 closing (4 px)
-together, because a tile is wider than their combined reach.
+Neighbourhood filters need pixels from adjacent tiles. Tiles are grouped into
+square blocks, and only the tiles along a block's border are also sent to the
+blocks beside it (a halo exchange). Each group computes results for its own
+tiles. Where no tile lies beyond, the raster ends and the filters apply their
+edge rules; a tile missing inside a raster reads as black and gives no results.
+One exchange covers the 7×7 median (3 px) and the 4×4 closing (4 px) together,
+because a tile is wider than their combined reach.
 """
 
 from __future__ import annotations
@@ -22,7 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.components import min_label_components
+
 TILE = 32
+# Tiles along one side of a block.
+BLOCK_TILES = 16
 MEDIAN_SIZE = 7
 MASK_THRESHOLD = 8
 CLOSE_SIZE = 4
@@ -51,7 +56,8 @@ def median_filter(values: np.ndarray, size: int = MEDIAN_SIZE) -> np.ndarray:
     r = size // 2
     padded = np.pad(values, r, mode="edge")
     windows = sliding_window_view(padded, (size, size))
-    return np.median(windows.reshape(values.shape[0], values.shape[1], -1), axis=-1).astype(np.int64)
+    # Row by row, so that the copied windows stay small.
+    return np.stack([np.median(row.reshape(len(row), -1), axis=-1) for row in windows]).astype(np.int64)
 
 
 def _shift_reduce(mask: np.ndarray, offsets, fill: bool, reducer) -> np.ndarray:
@@ -84,126 +90,106 @@ FOUR = [(0, 0), (-1, 0), (1, 0), (0, -1), (0, 1)]
 
 
 def local_components(mask: np.ndarray, steps=EIGHT) -> np.ndarray:
-    """Connected component labels of a small mask (−1 for background), by
-    vectorised minimum-label propagation; 8-connected by default, 4 with ``FOUR``."""
+    """Connected component labels of a mask (−1 for background): the flat index of
+    each component's first pixel. 8-connected by default, 4 with ``FOUR``. Labels
+    spread to neighbours and along labels of labels, so winding shapes take few rounds."""
     h, w = mask.shape
-    big = h * w + 1
-    labels = np.where(mask, np.arange(h * w).reshape(h, w), big)
+    none = h * w
+    labels = np.where(mask, np.arange(none).reshape(h, w), none)
     while True:
-        padded = np.pad(labels, 1, constant_values=big)
-        best = labels.copy()
-        for dy, dx in steps:
-            best = np.minimum(best, padded[1 + dy: 1 + dy + h, 1 + dx: 1 + dx + w])
-        best = np.where(mask, best, big)
+        padded = np.pad(labels, 1, constant_values=none)
+        best = np.minimum.reduce([padded[1 + dy: 1 + dy + h, 1 + dx: 1 + dx + w] for dy, dx in steps])
+        best = np.where(mask, best, none)
         if np.array_equal(best, labels):
-            break
-        labels = best
-    return np.where(mask, labels, -1)
-
-
-class Neighbourhood:
-    """The centre tile with up to eight neighbours assembled into one array."""
-
-    def __init__(self, tiles: pd.DataFrame, cbx: int, cby: int, tile: int = TILE):
-        self.tile = tile
-        present = {(int(r.bx) - cbx, int(r.by) - cby): r for r in tiles.itertuples()}
-        self.center = present.get((0, 0))
-        self.params = {
-            name: int(getattr(self.center, name))
-            for name in ("mthresh", "sthresh", "close")
-            if self.center is not None and hasattr(self.center, name) and not pd.isna(getattr(self.center, name))
-        }
-        self.has = lambda dx, dy: (dx, dy) in present
-        left = 1 if self.has(-1, 0) else 0
-        top = 1 if self.has(0, -1) else 0
-        right = self.has(1, 0)
-        bottom = self.has(0, 1)
-        if self.center is None:
-            return
-        cw, ch = int(self.center.w), int(self.center.h)
-        rw = int(present[(1, 0)].w) if right else 0
-        bh = int(present[(0, 1)].h) if bottom else 0
-        self.ox, self.oy = left * tile, top * tile
-        width = self.ox + cw + rw
-        height = self.oy + ch + bh
-        rgb = np.zeros((height, width, 3), dtype=np.uint8)
-        for (dx, dy), r in present.items():
-            x0 = self.ox + dx * tile
-            y0 = self.oy + dy * tile
-            if x0 < 0 or y0 < 0 or x0 >= width or y0 >= height:
-                continue
-            rgb[y0: y0 + int(r.h), x0: x0 + int(r.w)] = tile_rgb(r.data, int(r.w), int(r.h))
-        self.rgb = rgb
-        self.cw, self.ch = cw, ch
-        self.x0 = cbx * tile
-        self.y0 = cby * tile
-
-    def crop(self, arr: np.ndarray) -> np.ndarray:
-        return arr[self.oy: self.oy + self.ch, self.ox: self.ox + self.cw]
+            return np.where(mask, labels, -1)
+        top = np.append(best.ravel(), none)
+        np.minimum.at(top, labels[mask], best[mask])
+        labels = top[top][:-1].reshape(h, w)
 
 
 PARAM_COLUMNS = ("mthresh", "sthresh", "close")
 
 
-def _halo(tiles: DataFrame) -> DataFrame:
-    """Send every tile to its own group and its eight neighbours' groups.
+class Block:
+    """The tiles of one block and those around it, assembled into one array.
+
+    ``crop`` cuts an array down to the block's own pixels, which start at (``x0``, ``y0``);
+    ``stored`` marks those that have a tile.
+    """
+
+    def __init__(self, tiles: pd.DataFrame, own: pd.Series):
+        left, top = TILE * int(tiles.bx.min()), TILE * int(tiles.by.min())
+        width, height = int((TILE * tiles.bx + tiles.w).max()) - left, int((TILE * tiles.by + tiles.h).max()) - top
+        self.rgb = np.zeros((height, width, 3), dtype=np.uint8)
+        stored = np.zeros((height, width), dtype=bool)
+        for r in tiles.itertuples():
+            y, x = TILE * int(r.by) - top, TILE * int(r.bx) - left
+            self.rgb[y: y + int(r.h), x: x + int(r.w)] = tile_rgb(r.data, int(r.w), int(r.h))
+            stored[y: y + int(r.h), x: x + int(r.w)] = True
+        mine = tiles[own]
+        self.x0, self.y0 = TILE * int(mine.bx.min()), TILE * int(mine.by.min())
+        self._rows = slice(self.y0 - top, int((TILE * mine.by + mine.h).max()) - top)
+        self._columns = slice(self.x0 - left, int((TILE * mine.bx + mine.w).max()) - left)
+        self.stored = self.crop(stored)
+        self.params = {c: int(mine[c].iloc[0]) for c in PARAM_COLUMNS if c in mine and not pd.isna(mine[c].iloc[0])}
+
+    def crop(self, arr: np.ndarray) -> np.ndarray:
+        return arr[self._rows, self._columns]
+
+
+def _by_block(tiles: DataFrame, fn, schema: T.StructType, side: int = BLOCK_TILES) -> DataFrame:
+    """Apply ``fn(block) -> DataFrame`` to every block of ``side`` × ``side`` tiles.
 
     Per-slide filter parameters (``mthresh``, ``sthresh``, ``close``) ride along
     when the tiles carry them.
     """
     extra = [c for c in PARAM_COLUMNS if c in tiles.columns]
-    shifts = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    rows = tiles.select("slide_id", "level", "bx", "by", "w", "h", "data", *extra, F.explode(shifts).alias("_s"))
-    return rows.select(
-        "slide_id", "level", "bx", "by", "w", "h", "data", *extra,
-        (F.col("bx") - F.col("_s.dx")).alias("cbx"), (F.col("by") - F.col("_s.dy")).alias("cby"),
+    near = F.array_distinct(F.array(*[
+        F.struct(F.floor((F.col("bx") + dx) / side).alias("gx"), F.floor((F.col("by") + dy) / side).alias("gy"))
+        for dy, dx in EIGHT
+    ]))
+    sent = tiles.select("slide_id", "level", "bx", "by", "w", "h", "data", *extra, F.explode(near).alias("_g")).filter(
+        "_g.gx >= 0 AND _g.gy >= 0"
     )
 
-
-def _by_centre(tiles: DataFrame, fn, schema: T.StructType) -> DataFrame:
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        cbx, cby = int(pdf.cbx.iloc[0]), int(pdf.cby.iloc[0])
-        hood = Neighbourhood(pdf, cbx, cby)
-        if hood.center is None:
+        own = (pdf.bx // side == pdf.gx) & (pdf.by // side == pdf.gy)
+        if not own.any():
             return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
-        out = fn(hood)
+        out = fn(Block(pdf, own))
         out.insert(0, "slide_id", pdf.slide_id.iloc[0])
         return out
 
-    return _halo(tiles).groupBy("slide_id", "level", "cbx", "cby").applyInPandas(run, schema)
+    return sent.select("*", "_g.*").drop("_g").groupBy("slide_id", "level", "gx", "gy").applyInPandas(run, schema)
 
 
-def _closed(hood: Neighbourhood):
+def _closed(block: Block):
     """Median saturation, mask and closed mask; per-slide parameters when present
     (a median size below 3 or a closing size of 0 or less skips that step)."""
-    size = hood.params.get("mthresh", MEDIAN_SIZE)
-    threshold = hood.params.get("sthresh", MASK_THRESHOLD)
-    close = hood.params.get("close", CLOSE_SIZE)
-    sat = saturation(hood.rgb)
+    size = block.params.get("mthresh", MEDIAN_SIZE)
+    threshold = block.params.get("sthresh", MASK_THRESHOLD)
+    close = block.params.get("close", CLOSE_SIZE)
+    sat = saturation(block.rgb)
     med = median_filter(sat, size) if size >= 3 else sat
     mask = med > threshold
     return med, mask, close_mask(mask, close) if close > 0 else mask
 
 
-def _pixels(hood: Neighbourhood, values: np.ndarray, name: str) -> pd.DataFrame:
-    ys, xs = np.mgrid[0: hood.ch, 0: hood.cw]
-    return pd.DataFrame({
-        "x": (xs + hood.x0).ravel().astype("int32"),
-        "y": (ys + hood.y0).ravel().astype("int32"),
-        name: values.ravel().astype("int32"),
-    })
-
-
 MEDIAN_SCHEMA = T.StructType([
     T.StructField("slide_id", T.StringType()), T.StructField("x", T.IntegerType()),
     T.StructField("y", T.IntegerType()), T.StructField("med", T.IntegerType()),
 ])
 
 
-def median_pixels(tiles: DataFrame) -> DataFrame:
+def median_pixels(tiles: DataFrame, side: int = BLOCK_TILES) -> DataFrame:
     """7×7 median of saturation for every pixel, edges replicated at the raster border."""
-    return _by_centre(tiles, lambda hood: _pixels(hood, hood.crop(median_filter(saturation(hood.rgb))), "med"),
-                      MEDIAN_SCHEMA)
+
+    def fn(block):
+        ys, xs = np.nonzero(block.stored)
+        med = block.crop(median_filter(saturation(block.rgb)))[ys, xs]
+        return pd.DataFrame({"x": xs + block.x0, "y": ys + block.y0, "med": med}).astype("int32")
+
+    return _by_block(tiles, fn, MEDIAN_SCHEMA, side)
 
 
 MASK_STATS_SCHEMA = T.StructType([
@@ -216,17 +202,16 @@ MASK_STATS_SCHEMA = T.StructType([
 
 
 def mask_statistics(tiles: DataFrame) -> DataFrame:
-    """Per tile and median value: pixel count, and counts in the mask before and after closing."""
+    """Per block and median value: pixel count, and counts in the mask before and after closing."""
 
-    def fn(hood):
-        med, mask, closed = _closed(hood)
-        med, mask, closed = hood.crop(med).ravel(), hood.crop(mask).ravel(), hood.crop(closed).ravel()
+    def fn(block):
+        med, mask, closed = (block.crop(a)[block.stored] for a in _closed(block))
         frame = pd.DataFrame({"value": med, "m": mask.astype(np.int64), "c": closed.astype(np.int64)})
         agg = frame.groupby("value").agg(n=("m", "size"), n_mask=("m", "sum"), n_closed=("c", "sum")).reset_index()
         agg["value"] = agg["value"].astype("int32")
         return agg.astype({"n": "int64", "n_mask": "int64", "n_closed": "int64"})
 
-    return _by_centre(tiles, fn, MASK_STATS_SCHEMA)
+    return _by_block(tiles, fn, MASK_STATS_SCHEMA)
 
 
 COMPONENT_SCHEMA = T.StructType([
@@ -246,66 +231,56 @@ COMPONENT_SCHEMA = T.StructType([
 
 
 def component_pieces(tiles: DataFrame, with_pixels: bool = False, background: bool = False,
-                     with_boundary: bool = False) -> DataFrame:
-    """Per tile: its local 8-connected pieces of the closed mask (``kind = piece``
+                     with_boundary: bool = False, side: int = BLOCK_TILES) -> DataFrame:
+    """Per block: its local 8-connected pieces of the closed mask (``kind = piece``
     with size, box and first pixel) and its foreground border pixels with their
     piece (``kind = border``) for stitching pieces across seams.
 
-    A piece id encodes (by, bx, local label), unique within a slide. With
+    A piece id encodes the block and the local label, unique within a slide. With
     ``with_pixels`` every foreground pixel is also listed (``kind = pixel``);
     with ``with_boundary`` the pixels with a background 8-neighbour or on the
     raster edge (``kind = boundary``). With ``background`` the pieces are the
     4-connected pieces of the background instead.
     """
 
-    def fn(hood):
-        _, _, closed = _closed(hood)
-        mask = hood.crop(closed)
-        if background:
-            mask = ~mask
+    def fn(block):
+        _, _, closed = _closed(block)
+        mask = block.crop(~closed if background else closed) & block.stored
         labels = local_components(mask, FOUR if background else EIGHT)
-        if with_boundary and not background:
-            padded = np.pad(closed, 1, constant_values=False)
-            full_h, full_w = closed.shape
-            inner = np.ones_like(closed, dtype=bool)
-            for dy, dx in EIGHT:
-                inner &= padded[1 + dy: 1 + dy + full_h, 1 + dx: 1 + dx + full_w]
-            edge = hood.crop(~inner)
-        h, w = mask.shape
-        tile_key = (hood.y0 // hood.tile) * (1 << 20) + (hood.x0 // hood.tile)
-        rows = []
         ys, xs = np.nonzero(mask)
-        if len(ys):
-            lab = labels[ys, xs]
-            frame = pd.DataFrame({"lab": lab, "x": xs + hood.x0, "y": ys + hood.y0})
-            frame["order"] = frame.y * (1 << 31) + frame.x
-            g = frame.groupby("lab")
-            first = frame.loc[g["order"].idxmin()].set_index("lab")
-            stats = g.agg(n=("x", "size"), min_x=("x", "min"), min_y=("y", "min"), max_x=("x", "max"), max_y=("y", "max"))
-            for lab_id, s in stats.iterrows():
-                rows.append(("piece", tile_key * 4096 + int(lab_id), None, None, int(s.n), int(s.min_x),
-                             int(s.min_y), int(s.max_x), int(s.max_y), int(first.loc[lab_id].y), int(first.loc[lab_id].x)))
-            if with_boundary and not background:
-                on_edge = edge[ys, xs]
-                for yy, xx, ll in zip(ys[on_edge], xs[on_edge], lab[on_edge]):
-                    rows.append(("boundary", tile_key * 4096 + int(ll), int(xx + hood.x0), int(yy + hood.y0),
-                                 None, None, None, None, None, None, None))
-            if with_pixels:
-                for yy, xx, ll in zip(ys, xs, lab):
-                    rows.append(("pixel", tile_key * 4096 + int(ll), int(xx + hood.x0), int(yy + hood.y0),
-                                 None, None, None, None, None, None, None))
-            border = (ys == 0) | (ys == h - 1) | (xs == 0) | (xs == w - 1)
-            for yy, xx, ll in zip(ys[border], xs[border], lab[border]):
-                rows.append(("border", tile_key * 4096 + int(ll), int(xx + hood.x0), int(yy + hood.y0),
-                             None, None, None, None, None, None, None))
-        cols = ["kind", "comp", "x", "y", "n", "min_x", "min_y", "max_x", "max_y", "first_y", "first_x"]
-        out = pd.DataFrame(rows, columns=cols)
-        for c in cols[2:]:
-            out[c] = out[c].astype("Int64")
-        out["comp"] = out["comp"].astype("int64")
-        return out
-
-    return _by_centre(tiles, fn, COMPONENT_SCHEMA)
+        first_id = ((block.y0 // TILE // side) * (1 << 20) + block.x0 // TILE // side) * (1 << 20)
+        pixels = pd.DataFrame({"comp": first_id + labels[ys, xs], "x": xs + block.x0, "y": ys + block.y0})
+        # Pixels are in row order, so the first of a piece is its topmost, then leftmost.
+        pieces = pixels.groupby("comp", as_index=False).agg(
+            n=("x", "size"), min_x=("x", "min"), min_y=("y", "min"), max_x=("x", "max"), max_y=("y", "max"),
+            first_y=("y", "first"), first_x=("x", "first"),
+        )
+        h, w = mask.shape
+        parts = [
+            pieces.assign(kind="piece"),
+            pixels[(ys == 0) | (ys == h - 1) | (xs == 0) | (xs == w - 1)].assign(kind="border"),
+        ]
+        if with_boundary:
+            inner = _shift_reduce(closed, (-1, 0, 1), False, np.logical_and)
+            parts.append(pixels[~block.crop(inner)[ys, xs]].assign(kind="boundary"))
+        if with_pixels:
+            parts.append(pixels.assign(kind="pixel"))
+        names = COMPONENT_SCHEMA.names[1:]
+        return pd.concat(parts).reindex(columns=names).astype({c: "Int64" for c in names if c != "kind"})
+
+    return _by_block(tiles, fn, COMPONENT_SCHEMA, side)
+
+
+def stitched_labels(pieces: DataFrame, steps=EIGHT) -> DataFrame:
+    """Join the pieces that touch across block seams: ``slide_id``, ``comp`` and ``label``, the smallest piece id of the region."""
+    border = pieces.filter(F.col("kind") == "border").select("slide_id", "comp", "x", "y")
+    moves = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dy, dx in steps if (dy, dx) != (0, 0)])
+    probes = border.select("slide_id", F.col("comp").alias("a"), F.explode(moves).alias("_d"), "x", "y").select(
+        "slide_id", "a", (F.col("x") + F.col("_d.dx")).alias("x"), (F.col("y") + F.col("_d.dy")).alias("y")
+    )
+    edges = probes.join(border.withColumnRenamed("comp", "b"), ["slide_id", "x", "y"]).filter(F.col("a") != F.col("b"))
+    vertices = pieces.filter(F.col("kind") == "piece").select("slide_id", F.col("comp").alias("v"))
+    return min_label_components(vertices, edges.select("slide_id", "a", "b")).withColumnRenamed("v", "comp")
 
 
 # Clockwise 8-neighbourhood in image coordinates (y grows downwards), starting west.

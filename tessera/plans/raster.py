@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import raster as rs
-from tessera.operators.components import min_label_components
 from tessera.sources.tables import read_table
 
 # Per-channel normalisation constants (ImageNet mean and standard deviation, r, g, b).
@@ -79,9 +78,9 @@ def _raster_sizes(tiles: DataFrame) -> DataFrame:
     )
 
 
-def _histograms(spark, base):
+def _histograms(spark, base, close: int = rs.CLOSE_SIZE):
     tiles = _tiles(spark, base)
-    stats = rs.mask_statistics(tiles)
+    stats = rs.mask_statistics(tiles.withColumn("close", F.lit(close)))
     return tiles, stats.groupBy("slide_id", "value").agg(
         F.sum("n").alias("n"), F.sum("n_mask").alias("n_mask"), F.sum("n_closed").alias("n_closed")
     )
@@ -89,7 +88,7 @@ def _histograms(spark, base):
 
 def threshold_mask(spark: SparkSession, base: str) -> DataFrame:
     """Foreground pixels per raster: median saturation strictly above 8."""
-    tiles, hist = _histograms(spark, base)
+    tiles, hist = _histograms(spark, base, close=0)
     counts = hist.groupBy("slide_id").agg(
         F.sum("n").cast("long").alias("n_pixels"), F.sum("n_mask").cast("long").alias("n_foreground")
     )
@@ -99,7 +98,7 @@ def threshold_mask(spark: SparkSession, base: str) -> DataFrame:
 def otsu_threshold(spark: SparkSession, base: str) -> DataFrame:
     """Per slide, the smallest threshold on median saturation that maximises the
     between-class variance, and the pixels above it."""
-    _, hist = _histograms(spark, base)
+    _, hist = _histograms(spark, base, close=0)
     upto = Window.partitionBy("slide_id").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy("slide_id")
     h = hist.select(
@@ -137,16 +136,7 @@ def label_tissue_components(spark: SparkSession, base: str) -> DataFrame:
     """Connected tissue regions (8-connected, across tile seams) of each raster's
     closed mask, numbered by topmost then leftmost pixel, with size and box."""
     pieces = rs.component_pieces(_tiles(spark, base)).checkpoint()
-    stats = pieces.filter(F.col("kind") == "piece")
-    border = pieces.filter(F.col("kind") == "border").select("slide_id", "comp", "x", "y")
-    steps = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                      for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)])
-    probes = border.select("slide_id", F.col("comp").alias("a"), F.explode(steps).alias("_d"), "x", "y").select(
-        "slide_id", "a", (F.col("x") + F.col("_d.dx")).alias("x"), (F.col("y") + F.col("_d.dy")).alias("y")
-    )
-    edges = probes.join(border.withColumnRenamed("comp", "b"), ["slide_id", "x", "y"]).filter(F.col("a") != F.col("b"))
-    labels = min_label_components(stats.select("slide_id", F.col("comp").alias("v")), edges.select("slide_id", "a", "b"))
-    joined = stats.join(labels.withColumnRenamed("v", "comp"), ["slide_id", "comp"])
+    joined = pieces.filter(F.col("kind") == "piece").join(rs.stitched_labels(pieces), ["slide_id", "comp"])
     regions = joined.groupBy("slide_id", "label").agg(
         F.sum("n").alias("n_pixels"),
         F.min("min_x").alias("min_x"), F.min("min_y").alias("min_y"),
@@ -286,19 +276,6 @@ RING_SCHEMA = T.StructType([
 ])
 
 
-def _stitched_labels(pieces: DataFrame, four: bool) -> DataFrame:
-    border = pieces.filter(F.col("kind") == "border").select("slide_id", "comp", "x", "y")
-    moves = [(0, 1), (1, 0), (0, -1), (-1, 0)] if four else [
-        (dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)]
-    steps = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in moves])
-    probes = border.select("slide_id", F.col("comp").alias("a"), F.explode(steps).alias("_d"), "x", "y").select(
-        "slide_id", "a", (F.col("x") + F.col("_d.dx")).alias("x"), (F.col("y") + F.col("_d.dy")).alias("y")
-    )
-    edges = probes.join(border.withColumnRenamed("comp", "b"), ["slide_id", "x", "y"]).filter(F.col("a") != F.col("b"))
-    stats = pieces.filter(F.col("kind") == "piece")
-    return min_label_components(stats.select("slide_id", F.col("comp").alias("v")), edges.select("slide_id", "a", "b"))
-
-
 def trace_region_outlines(spark: SparkSession, base: str) -> DataFrame:
     """Outline and hole rings of every connected tissue region of the closed mask,
     through border-pixel centres at the raster level; an island inside a hole is a
@@ -312,17 +289,17 @@ def trace_region_outlines(spark: SparkSession, base: str) -> DataFrame:
     tiles = _tiles(spark, base)
     sizes = _raster_sizes(tiles)
     fg = rs.component_pieces(tiles, with_pixels=True, with_boundary=True).checkpoint()
-    fg_labels = _stitched_labels(fg, four=False)
+    fg_labels = rs.stitched_labels(fg)
     bg = rs.component_pieces(tiles, background=True).checkpoint()
-    bg_labels = _stitched_labels(bg, four=True)
-    regions = fg.filter(F.col("kind") == "piece").join(fg_labels.withColumnRenamed("v", "comp"), ["slide_id", "comp"])
+    bg_labels = rs.stitched_labels(bg, rs.FOUR)
+    regions = fg.filter(F.col("kind") == "piece").join(fg_labels, ["slide_id", "comp"])
     regions = regions.groupBy("slide_id", "label").agg(F.min(F.struct("first_y", "first_x")).alias("_first"))
     order = Window.partitionBy("slide_id").orderBy(F.col("_first.first_y"), F.col("_first.first_x"))
     numbered = regions.withColumn("region_id", (F.row_number().over(order) - 1).cast("int"))
-    pixel_region = fg.filter(F.col("kind") == "pixel").join(fg_labels.withColumnRenamed("v", "comp"), ["slide_id", "comp"]).select(
+    pixel_region = fg.filter(F.col("kind") == "pixel").join(fg_labels, ["slide_id", "comp"]).select(
         "slide_id", "x", "y", "label"
     )
-    holes = bg.filter(F.col("kind") == "piece").join(bg_labels.withColumnRenamed("v", "comp"), ["slide_id", "comp"]).join(
+    holes = bg.filter(F.col("kind") == "piece").join(bg_labels, ["slide_id", "comp"]).join(
         sizes, "slide_id"
     ).groupBy("slide_id", "label").agg(
         F.bool_or((F.col("min_x") == 0) | (F.col("min_y") == 0) | (F.col("max_x") == F.col("width") - 1)
@@ -335,7 +312,7 @@ def trace_region_outlines(spark: SparkSession, base: str) -> DataFrame:
     ).join(pixel_region, ["slide_id", "x", "y"]).groupBy("slide_id", "label").agg(
         F.sort_array(F.collect_list(F.struct("hy", "hx"))).alias("holes")
     )
-    boundary = fg.filter(F.col("kind") == "boundary").join(fg_labels.withColumnRenamed("v", "comp"), ["slide_id", "comp"])
+    boundary = fg.filter(F.col("kind") == "boundary").join(fg_labels, ["slide_id", "comp"])
     grouped = boundary.groupBy("slide_id", "label").agg(F.collect_list(F.struct("x", "y")).alias("pixels")).join(
         starts, ["slide_id", "label"], "left"
     )

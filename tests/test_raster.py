@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 
 from helpers import load
+from pyspark.sql import functions as F
+from tessera.operators import raster as rs
 from tessera.plans import raster
 
 
@@ -135,6 +137,28 @@ def test_label_tissue_components(spark, small, reference):
         assert list(zip(g.n_pixels, g.min_x, g.min_y, g.max_x, g.max_y)) == exp
 
 
+@pytest.mark.parametrize("side", [1, 5])
+def test_block_borders_change_nothing(spark, small, reference, side):
+    tiles = rs.unique_tiles(spark.read.parquet(f"{small}/raster_blocks.parquet"))
+    med = rs.median_pixels(tiles, side).toPandas()
+    pieces = rs.component_pieces(tiles, side=side).checkpoint()
+    regions = pieces.filter("kind = 'piece'").join(rs.stitched_labels(pieces), ["slide_id", "comp"]).groupBy(
+        "slide_id", "label"
+    ).agg(F.sum("n").alias("n")).toPandas()
+    for slide, (_, _, m, _, closed) in reference.items():
+        got = med[med.slide_id == slide]
+        assert len(got) == m.size and (m[got.y, got.x] == got.med).all()
+        assert sorted(regions[regions.slide_id == slide].n) == sorted(r[0] for r in _components(closed))
+
+
+def test_missing_tile_gives_no_pixels(spark, small, reference):
+    slide = next(iter(reference))
+    tiles = rs.unique_tiles(spark.read.parquet(f"{small}/raster_blocks.parquet")).filter(F.col("slide_id") == slide)
+    got = rs.median_pixels(tiles.filter("NOT (bx = 1 AND by = 1)")).toPandas()
+    assert len(got) == reference[slide][1].size - rs.TILE ** 2
+    assert not ((got.x // rs.TILE == 1) & (got.y // rs.TILE == 1)).any()
+
+
 def test_tile_statistics_and_resize(spark, small, reference):
     resized = raster.resize_raster(spark, small).toPandas()
     crops = raster.read_regions(spark, small).toPandas()
