@@ -80,8 +80,12 @@ def _raster_sizes(tiles: DataFrame) -> DataFrame:
 
 def _histograms(spark, base, close: int = rs.CLOSE_SIZE):
     tiles = _tiles(spark, base)
-    stats = rs.mask_statistics(tiles.withColumn("close", F.lit(close)))
-    return tiles, stats.groupBy("slide_id", "value").agg(
+    return tiles, value_histogram(tiles, close)
+
+
+def value_histogram(tiles: DataFrame, close: int = rs.CLOSE_SIZE) -> DataFrame:
+    """Per slide and median value: its pixels, and those in the mask before and after closing."""
+    return rs.mask_statistics(tiles.withColumn("close", F.lit(close))).groupBy("slide_id", "value").agg(
         F.sum("n").alias("n"), F.sum("n_mask").alias("n_mask"), F.sum("n_closed").alias("n_closed")
     )
 
@@ -99,6 +103,14 @@ def otsu_threshold(spark: SparkSession, base: str) -> DataFrame:
     """Per slide, the smallest threshold on median saturation that maximises the
     between-class variance, and the pixels above it."""
     _, hist = _histograms(spark, base, close=0)
+    fg = hist.join(best_thresholds(hist), "slide_id").groupBy("slide_id", "threshold").agg(
+        F.sum(F.when(F.col("value") > F.col("threshold"), F.col("n")).otherwise(0)).cast("long").alias("n_foreground")
+    )
+    return fg.select("slide_id", "threshold", "n_foreground")
+
+
+def best_thresholds(hist: DataFrame) -> DataFrame:
+    """Otsu's threshold for each slide's histogram (``slide_id``, ``value``, ``n``); 0 where all values are equal."""
     upto = Window.partitionBy("slide_id").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy("slide_id")
     h = hist.select(
@@ -117,11 +129,7 @@ def otsu_threshold(spark: SparkSession, base: str) -> DataFrame:
         F.max("_var").alias("_vmax"),
         F.min_by("value", F.struct((-F.col("_var")).alias("v"), F.col("value").alias("t"))).alias("_t"),
     )
-    best = best.select("slide_id", F.when(F.col("_vmax") > 0, F.col("_t")).otherwise(F.lit(0)).cast("int").alias("threshold"))
-    fg = hist.join(best, "slide_id").groupBy("slide_id", "threshold").agg(
-        F.sum(F.when(F.col("value") > F.col("threshold"), F.col("n")).otherwise(0)).cast("long").alias("n_foreground")
-    )
-    return fg.select("slide_id", "threshold", "n_foreground")
+    return best.select("slide_id", F.when(F.col("_vmax") > 0, F.col("_t")).otherwise(F.lit(0)).cast("int").alias("threshold"))
 
 
 def close_mask(spark: SparkSession, base: str) -> DataFrame:

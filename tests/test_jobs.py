@@ -53,3 +53,28 @@ def test_segment_and_patch_rerun_marks_existing(spark, small):
     processed = [s for s, v in first.items() if v == "processed"]
     assert processed
     assert all(second[s] == "already_exist" for s in processed)
+
+
+def test_segmentation_follows_the_parameters_of_each_slide(spark, small, tmp_path):
+    def patches(name, **changes):
+        """Patches of every slide after its parameters are changed."""
+        base = tmp_path / name
+        base.mkdir()
+        for table in ("presets", "raster_blocks", "slide_files"):
+            (base / f"{table}.parquet").symlink_to(f"{small}/{table}.parquet")
+        plist = spark.read.parquet(f"{small}/process_list.parquet")
+        values = {"process": 1, "a_t": 0, "use_otsu": False, "use_padding": True, "contour_fn": "four_pt",
+                  "keep_ids": "none", "exclude_ids": "none", **changes}
+        for column, value in values.items():
+            plist = plist.withColumn(column, F.lit(value).cast(plist.schema[column].dataType))
+        plist.write.parquet(str(base / "process_list.parquet"))
+        coords, _ = jobs.segment_and_patch(spark, str(base), job_folder(spark, "segment_parameters"))
+        return {tuple(r) for r in coords.select("slide_id", "region_id", "x", "y").collect()}
+
+    usual = patches("usual")
+    hard = patches("hard", contour_fn="four_pt_hard")
+    assert hard and hard < usual
+    first, others = patches("first", keep_ids="0"), patches("others", exclude_ids="0")
+    assert first and first | others == usual and not first & others
+    assert patches("otsu", use_otsu=True) != usual
+    assert patches("unpadded", use_padding=False) <= usual
