@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.ranking import join_on
 from tessera.llm.text import chain_hashes, shingle_set
 from tessera.operators.components import min_label_components
 from tessera.session import store_step
@@ -120,7 +121,8 @@ def near_duplicate_classes(texts: DataFrame) -> DataFrame:
         "near_duplicates",
     )
     sets = signed.filter("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("sample"),
+        # A null id sorts last: it stands for a set only if none of its rows has an id.
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", "text_key")).alias("sample"),
         F.first("n_shingles").alias("n_shingles"),
         F.first("bands").alias("bands"),
     )
@@ -161,7 +163,9 @@ def _confirmed_links(texts: DataFrame, sets: DataFrame, candidates: DataFrame) -
         F.col("sample.doc_id").alias("doc_id"), F.col("sample.text_key").alias("text_key"), "set_id", "group", "blocks",
         block.alias("block"),
     )
-    work = texts.join(placed, ["doc_id", "text_key"]).withColumn(
+    # Any number of rows without an id may hold the same text; one of them is enough.
+    once = texts.filter("doc_id IS NOT NULL").unionByName(texts.filter("doc_id IS NULL").dropDuplicates(["text_key"]))
+    work = join_on(once, placed, ["doc_id", "text_key"]).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
     pack = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), packs)).otherwise(F.col("group"))

@@ -70,6 +70,14 @@ def test_near_duplicate_classes_match_all_pairs(docs, empty, texts):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_rows_without_an_id_do_not_hide_near_copies(spark):
+    words = _words(np.random.default_rng(11), 100)
+    text, near, other = " ".join(words), " ".join(words[:-1]), " ".join(words[::-1])
+    rows = [(None, text), (7, text), (8, text), (3, near), (None, other), (None, other), (None, other + " end")]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0)] * 3 + [(0, 3), (3, 3), (7, 3), (8, 3)]
+
+
 def test_links_between_members_survive_when_the_centre_is_unlike(spark):
     chain = [np.arange(k, k + 100, dtype=np.uint64) for k in (0, 10, 20, 30, 500)]
     assert near_duplicates.linked_members(chain).tolist() == [0, 0, 0, 0, 4]
