@@ -111,9 +111,10 @@ def _confirm(pdf: pd.DataFrame) -> pd.DataFrame:
 def near_duplicate_classes(texts: DataFrame) -> DataFrame:
     """``texts``: ``doc_id`` and ``text``; other columns are ignored.
 
-    Returns one row per input row: ``doc_id``, ``text_key`` (a hash of the text), ``n_shingles``
-    and ``component_id``, the smallest ``doc_id`` that the row's text reaches over links. A text
-    without words, or null, is in a class of its own. Repeated rows and equal texts share a class.
+    Returns one row per input row: ``doc_id``, ``text_key`` (a hash of the text), ``n_shingles``,
+    ``class_id`` and ``component_id``, the smallest ``doc_id`` that the row's text reaches over links.
+    Repeated rows and equal texts share a class. A text without words, or null, is in a class of its
+    own and has no ``class_id``. Unlike texts under one ``doc_id`` share a ``component_id`` but no class.
     """
     texts = texts.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("body"))
     signed = store_step(
@@ -141,8 +142,8 @@ def near_duplicate_classes(texts: DataFrame) -> DataFrame:
     ).withColumn("label", F.coalesce("label", "set_id"))
     smallest = in_class.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return signed.select("doc_id", "text_key", "n_shingles", "set_id").join(
-        in_class.join(smallest, "label").select("set_id", "component_id"), "set_id", "left"
-    ).select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        in_class.join(smallest, "label").select("set_id", F.col("label").alias("class_id"), "component_id"), "set_id", "left"
+    ).select("doc_id", "text_key", "n_shingles", "class_id", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def _confirmed_links(texts: DataFrame, sets: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -184,9 +185,15 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep one document of each class: the one with the smallest ``doc_id``, once."""
-    kept = near_duplicate_classes(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keys = kept.groupBy("component_id").agg(F.min("text_key").alias("_key")).select(F.col("component_id").alias("_id"), "_key")
-    rows = docs.withColumn("_text_key", F.xxhash64("text"))
-    match = rows["doc_id"].eqNullSafe(keys["_id"]) & (rows["_text_key"] == keys["_key"])
-    return rows.join(keys, match, "left_semi").dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)
+    """Keep one document of each class, once: the one with the smallest ``doc_id``, then the smallest hash of its text.
+
+    A text without words is only dropped as a repeat of a row with the same ``doc_id``.
+    """
+    classes = store_step(near_duplicate_classes(docs).select("doc_id", "text_key", "class_id"), "near_duplicates")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", "text_key")).alias("first")
+    kept = classes.filter("class_id IS NOT NULL").groupBy("class_id").agg(first).select("first.doc_id", "first.text_key", F.lit(False).alias("_each"))
+    wordless = classes.filter("class_id IS NULL").select("doc_id", "text_key", F.col("doc_id").isNull().alias("_each")).distinct()
+    keys = kept.unionByName(wordless).withColumnRenamed("text_key", "_text_key")
+    rows = join_on(docs.withColumn("_text_key", F.xxhash64("text")), keys, ["doc_id", "_text_key"])
+    own = F.when(F.col("_each"), F.monotonically_increasing_id())
+    return rows.withColumn("_own", own).dropDuplicates(["doc_id", "_text_key", "_own"]).select(*docs.columns)

@@ -78,6 +78,14 @@ def test_rows_without_an_id_do_not_hide_near_copies(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0)] * 3 + [(0, 3), (3, 3), (7, 3), (8, 3)]
 
 
+def test_unlike_texts_are_kept_when_their_ids_are_equal_or_missing(spark):
+    rows = [(1, "one text"), (1, "another text"), (1, "one text"), (2, "one text"), (None, "third"), (None, "fourth"), (None, "third")]
+    rows += [(None, None), (None, None), (None, ""), (3, ""), (3, ""), (4, "")]
+    kept = near_duplicates.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    want = [(1, "one text"), (1, "another text"), (None, "third"), (None, "fourth"), (None, None), (None, None), (None, ""), (3, ""), (4, "")]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
+
+
 def test_links_between_members_survive_when_the_centre_is_unlike(spark):
     chain = [np.arange(k, k + 100, dtype=np.uint64) for k in (0, 10, 20, 30, 500)]
     assert near_duplicates.linked_members(chain).tolist() == [0, 0, 0, 0, 4]
