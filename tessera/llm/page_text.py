@@ -40,6 +40,8 @@ NOT_TEXT_NAMES = frozenset(
     "footer login menu modal nav navbar navigation newsletter notice notices popup promo recommended related share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Parts of an article whose names tell their topic, such as <h2 id="related-work">, and not their role on the page.
+TOPICAL = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 # An element of these ends an open one of the same kind.
 SELF_ENDING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 # Elements that hold the articles of a host, the most telling first.
@@ -63,6 +65,8 @@ def _is_marked(name: str, attributes: str, stack: list[str]) -> bool:
         return True
     if not attributes or name in ("html", "body", "article", "main"):
         return False
+    if name in TOPICAL and ("article" in stack or "main" in stack):
+        return bool(_HIDDEN.search(attributes))
     words = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[\W_]+", (m[1] or m[2] or m[3] or "").lower())}
     return bool(words & NOT_TEXT_NAMES or ("header" in words and "article" not in stack) or _HIDDEN.search(attributes))
 

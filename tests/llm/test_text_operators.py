@@ -233,6 +233,11 @@ def test_pages_give_their_article(spark):
     assert {r.host: page_text.region_of(r.wrapper) for r in out} == {"h": "article", "": ""}
 
 
+def test_names_of_headings_and_sections_do_not_cut_an_article():
+    page = '<article><h2 id="related-work">Related</h2><p>a</p><section id="social-policy"><p>b</p></section><h3 hidden>c</h3></article>'
+    assert page_text.main_text(page, "article") == "Related\n\na\n\nb"
+
+
 def test_toxic_texts_are_found_with_evidence(spark, empty):
     rng = np.random.default_rng(6)
     rows = []
