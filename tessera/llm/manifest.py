@@ -98,7 +98,7 @@ def check_copy(leaves: DataFrame) -> DataFrame:
     roots = levels[0].filter("size = 1").select("group", "hash")
     for level in levels[1:]:
         roots = roots.unionByName(level.filter("size = 1").select("group", "hash"))
-    places = store_step(row_ranks(store_step(roots, "manifest"), [], [F.col("group")]), "manifest")
+    places = store_step(row_ranks(roots, [], [F.col("group")]), "manifest")
     tops = places.select(F.lit(None).cast("string").alias("group"), (F.col("rank") - 1).alias("pos"), F.col("group_n").alias("size"), "hash")
     columns = ["node", "children", "lone", "hash", "parent", "slot"]
     position = F.col("rank") - 1
