@@ -1,72 +1,47 @@
 """Spark orchestration of multiple-instance model training (see ``training``).
 
-Models are keyed by an integer ``key`` (a fold, or a configuration × fold in a
-grid search); every bag row carries ``roles``: the keys it belongs to and its
-split there (``train`` or ``val``). One epoch is one full-batch step for every
-active key.
+Models are keyed by an integer ``key`` (a fold, or a configuration × fold in a grid search). Patches are packed
+into blocks, so what belongs to a slide (its label, its ``roles``, its share of the gradient) is sent once per block and
+never per patch. The blocks are stored in buckets: each epoch joins small slide rows to them, and the features stay where they are.
+
+One epoch is one full-batch step for every active key. A pass over the blocks makes mergeable softmax states, a stage
+with one row per model and slide gives the losses and what they send back, and a second pass sums the gradients.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tessera.functions.linalg import list_to_matrix, softmax_rows
+from tessera.functions.linalg import softmax_rows
 from tessera.functions.ranking import pairwise_auc
 from tessera.operators import training as tr
-from tessera.operators.mil import MAX_MODEL_VALUES, merge_pool_partials
-from tessera.session import checkpoint_root
-
-PASS_A_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("fold", T.IntegerType()),
-    T.StructField("slide_id", T.StringType()),
-    T.StructField("branch", T.IntegerType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("m", T.DoubleType()),
-    T.StructField("s", T.DoubleType()),
-    T.StructField("v", T.ArrayType(T.DoubleType())),
-    T.StructField("patch_id", T.LongType()),
-    T.StructField("side", T.IntegerType()),
-    T.StructField("score", T.DoubleType()),
-    T.StructField("h", T.ArrayType(T.DoubleType())),
-])
-
-SLIDE_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("fold", T.IntegerType()),
-    T.StructField("slide_id", T.StringType()),
-    T.StructField("split", T.StringType()),
-    T.StructField("y", T.IntegerType()),
-    T.StructField("bag_loss", T.DoubleType()),
-    T.StructField("inst_loss", T.DoubleType()),
-    T.StructField("probs", T.ArrayType(T.DoubleType())),
-    T.StructField("G", T.ArrayType(T.DoubleType())),
-    T.StructField("c", T.ArrayType(T.DoubleType())),
-    T.StructField("a_max", T.ArrayType(T.DoubleType())),
-    T.StructField("a_sumexp", T.ArrayType(T.DoubleType())),
-    T.StructField("patch_id", T.LongType()),
-    T.StructField("vec", T.ArrayType(T.DoubleType())),
-])
-
-GRAD_SCHEMA = T.StructType([T.StructField("fold", T.IntegerType()), T.StructField("vec", T.ArrayType(T.DoubleType()))])
-
-
-def _pa_schema(schema: T.StructType) -> pa.Schema:
-    conv = {T.StringType: pa.string(), T.IntegerType: pa.int32(), T.LongType: pa.int64(), T.DoubleType: pa.float64()}
-    fields = []
-    for f in schema.fields:
-        if isinstance(f.dataType, T.ArrayType):
-            fields.append(pa.field(f.name, pa.list_(pa.float64())))
-        else:
-            fields.append(pa.field(f.name, conv[type(f.dataType)]))
-    return pa.schema(fields)
+from tessera.operators.mil import MAX_MODEL_VALUES
+from tessera.session import job_folder, store_step
+
+# Gradients are summed in pieces of this many values, so that no task gets the whole vectors of all others.
+PIECE = 1024
+
+STATES = (
+    "fold int, slide_id string, y int, split string, n bigint, m array<double>, s array<double>, v array<double>, "
+    "cands array<struct<branch:int,side:int,patch_id:bigint,score:double,h:array<double>>>"
+)
+SLIDES = (
+    "fold int, slide_id string, y int, split string, bag_loss double, inst_loss double, probs array<double>, G array<double>, "
+    "c array<double>, a_max array<double>, a_sumexp array<double>, dh array<struct<patch_id:bigint,vec:array<double>>>, vec array<double>"
+)
+GRADIENTS = "fold int, piece int, vec array<double>"
+BEST_PATCHES = "fold int, slide_id string, y int, split string, score double, patch_id bigint, x array<double>"
 
 
 @dataclass
@@ -76,153 +51,255 @@ class FitResult:
     best_epoch: dict[int, int] = field(default_factory=dict)
 
 
-def _slide_groups(batch: pa.RecordBatch, column: str):
-    """Rows of a batch grouped by slide, with the per-slide value of ``column``
-    (the same on every row of a slide), converted once per slide."""
-    slides = np.asarray(batch.column("slide_id").to_pylist(), dtype=object)
-    codes, uniq = pd.factorize(slides)
-    first = np.unique(codes, return_index=True)[1]
-    values = batch.column(column).take(pa.array(first)).to_pylist()
-    for g, slide in enumerate(uniq):
-        yield slide, np.nonzero(codes == g)[0], values[g] or []
+def _run(df: DataFrame, schema: str, stage: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]]) -> DataFrame:
+    """Apply a stage that turns Arrow batches into rows, up to 10,000 rows a batch."""
+    arrow = to_arrow_schema(T.StructType.fromDDL(schema))
+
+    def batches(found):
+        rows = []
+        for row in stage(found):
+            rows.append(row)
+            if len(rows) == 10_000:
+                yield pa.RecordBatch.from_pylist(rows, schema=arrow)
+                rows = []
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema=arrow)
 
+    return df.mapInArrow(batches, schema)
 
-def _forward_pass(params: dict[int, dict], spec: tr.MilSpec):
-    k = spec.k_sample
-    pa_schema = _pa_schema(PASS_A_SCHEMA)
 
-    def run(batches):
-        pools: dict = {}
-        cands: dict = {}
+def pack_bags(bags: DataFrame) -> DataFrame:
+    """Patches (``slide_id``, ``patch_id``, ``features``) as blocks: ``slide_id``, ``part``, ``patch_ids`` and ``x``, their features
+    end to end. A block holds patches of one slide from one Arrow batch; it never gathers a slide."""
+    kind = bags.schema["features"].dataType.simpleString()
+
+    def stage(batches):
+        part = TaskContext.get().partitionId() << 32
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            pids = batch.column("patch_id").to_numpy()
-            x_all = list_to_matrix(batch.column("features"))
-            for slide, rows, roles in _slide_groups(batch, "roles"):
-                x, pg = x_all[rows], pids[rows]
-                for key in sorted({r["key"] for r in roles if r["key"] in params}):
-                    cache = tr.forward(params[key], x, spec.gated)
-                    ag, hg = cache["a"], cache["h"]
-                    mx = ag.max(axis=0)
-                    e = np.exp(ag - mx)
-                    st = pools.get((key, slide))
-                    s, v = e.sum(axis=0), e.T @ hg
-                    if st is None:
-                        pools[(key, slide)] = [len(rows), mx, s, v]
-                    else:
-                        m1 = np.maximum(st[1], mx)
-                        c0, c1 = np.exp(st[1] - m1), np.exp(mx - m1)
-                        pools[(key, slide)] = [st[0] + len(rows), m1, st[2] * c0 + s * c1,
-                                               st[3] * c0[:, None] + v * c1[:, None]]
-                    if spec.inst_loss:
-                        prev = cands.get((key, slide))
-                        aa = ag if prev is None else np.vstack([prev[0], ag])
-                        pp = pg if prev is None else np.concatenate([prev[1], pg])
-                        hh = hg if prev is None else np.vstack([prev[2], hg])
-                        keep = set()
-                        for _, top, bottom in tr.instance_candidates(aa, pp, k):
-                            keep.update(top.tolist())
-                            keep.update(bottom.tolist())
-                        idx = np.array(sorted(keep))
-                        cands[(key, slide)] = (aa[idx], pp[idx], hh[idx])
-        out = {f.name: [] for f in PASS_A_SCHEMA.fields}
-
-        def add(**kw):
-            for name in out:
-                out[name].append(kw.get(name))
-
-        for (key, slide), (n, m, s, v) in pools.items():
-            for b in range(len(m)):
-                add(kind="pool", fold=key, slide_id=slide, branch=b, n=n, m=float(m[b]), s=float(s[b]), v=v[b].tolist())
-        for (key, slide), (aa, pp, hh) in cands.items():
-            for b, top, bottom in tr.instance_candidates(aa, pp, k):
-                for side, idx in ((1, top), (0, bottom)):
-                    for i in idx:
-                        add(kind="cand", fold=key, slide_id=slide, branch=b, patch_id=int(pp[i]), side=side,
-                            score=float(aa[i, b]), h=hh[i].tolist())
-        if out["kind"]:
-            yield pa.RecordBatch.from_pydict(out, schema=pa_schema)
-
-    return run
-
-
-def _slide_stage(params: dict[int, dict], spec: tr.MilSpec, lay):
-    pa_schema = _pa_schema(SLIDE_SCHEMA)
-
-    def run(batches):
-        grads: dict[int, dict] = {}
-        out = {f.name: [] for f in SLIDE_SCHEMA.fields}
+            slides = batch.column("slide_id")
+            starts = [0, *[k for k in range(1, len(slides)) if slides[k] != slides[k - 1]], len(slides)]
+            for start, end in zip(starts, starts[1:]):
+                if end > start:
+                    features = batch.column("features").slice(start, end - start)
+                    ids = batch.column("patch_id").slice(start, end - start)
+                    yield {"slide_id": slides[start].as_py(), "part": part, "patch_ids": ids.to_numpy(), "x": features.flatten().to_numpy()}
+                    part += 1
+
+    ordered = bags.select("slide_id", "patch_id", "features").sortWithinPartitions("slide_id", "patch_id")
+    return _run(ordered, f"slide_id string, part bigint, patch_ids array<bigint>, x {kind}", stage)
+
+
+@contextmanager
+def training_data(bags: DataFrame, roles: DataFrame) -> Iterator[DataFrame]:
+    """Blocks of the slides in ``roles`` (``slide_id``, ``y``, ``roles array<struct<key int, split string>>``), stored in buckets
+    by slide and part, so that joins on both leave them in place. The table's name ends with the training, its files stay."""
+    spark = bags.sparkSession
+    name = f"bag_blocks_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pack_bags(bags).join(roles, "slide_id").repartition(buckets, "slide_id", "part").write.bucketBy(
+        buckets, "slide_id", "part"
+    ).option("path", job_folder(spark, "bag_blocks")).saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
 
-        def add(**kw):
-            for name in out:
-                out[name].append(kw.get(name))
+def _features(row: dict) -> np.ndarray:
+    return np.asarray(row["x"], dtype=np.float64).reshape(len(row["patch_ids"]), -1)
 
+
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch of blocks; the long columns as arrays."""
+    for k in range(batch.num_rows):
+        yield {
+            name: column[k].values.to_numpy(zero_copy_only=False) if name in ("patch_ids", "x") else column[k].as_py()
+            for name, column in zip(batch.schema.names, batch.columns)
+        }
+
+
+def merge_states(states: list[dict]) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """Patches, maximum, sum of exponentials and weighted sum over partial softmax states."""
+    m = np.array([s["m"] for s in states])
+    top = m.max(axis=0)
+    scale = np.exp(m - top)
+    sums = (np.array([s["s"] for s in states]) * scale).sum(axis=0)
+    vectors = np.array([s["v"] for s in states]).reshape(len(states), len(top), -1)
+    return sum(s["n"] for s in states), top, sums, (vectors * scale[:, :, None]).sum(axis=0)
+
+
+def _forward_stage(params: dict[int, dict], spec: tr.MilSpec):
+    """Per model, slide and block: the softmax state, and the patches with the highest and lowest attention."""
+
+    def stage(batches):
         for batch in batches:
-            for r in batch.to_pylist():
-                key = int(r["fold"])
+            for row in _rows(batch):
+                x, ids = _features(row), row["patch_ids"]
+                for role in row["roles"]:
+                    if role["key"] not in params:
+                        continue
+                    cache = tr.forward(params[role["key"]], x, spec.gated)
+                    a, h = cache["a"], cache["h"]
+                    top = a.max(axis=0)
+                    e = np.exp(a - top)
+                    cands = [
+                        {"branch": b, "side": side, "patch_id": int(ids[i]), "score": a[i, b], "h": h[i]}
+                        for b, high, low in (tr.instance_candidates(a, ids, spec.k_sample) if spec.inst_loss else ())
+                        for side, chosen in ((1, high), (0, low)) for i in chosen
+                    ]
+                    yield {
+                        "fold": role["key"], "slide_id": row["slide_id"], "y": row["y"], "split": role["split"], "n": len(ids),
+                        "m": top, "s": e.sum(axis=0), "v": (e.T @ h).ravel(), "cands": cands,
+                    }
+
+    return stage
+
+
+def _best_candidates(states: list[dict], k: int) -> list[tuple]:
+    """The ``k`` highest and lowest patches of each branch over all blocks, ties to the smaller id."""
+    groups: dict[tuple, list] = {}
+    for cand in (c for s in states for c in s["cands"]):
+        order = -cand["score"] if cand["side"] else cand["score"]
+        groups.setdefault((cand["branch"], cand["side"]), []).append((order, cand["patch_id"], cand["h"]))
+    return [
+        (branch, side, patch_id, np.asarray(h))
+        for (branch, side), found in sorted(groups.items()) for _, patch_id, h in sorted(found, key=lambda f: f[:2])[:k]
+    ]
+
+
+def _slide_stage(params: dict[int, dict], spec: tr.MilSpec, layouts):
+    """Per model and slide: losses, probabilities and what the patches need for the gradient; per model, the head gradients."""
+
+    def stage(batches):
+        grads: dict[int, dict] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                key, train = row["fold"], row["split"] == "train"
                 p = params[key]
-                pooled_rows = sorted(r["pooled"], key=lambda e: e["branch"])
-                pooled = np.stack([np.asarray(e["m"]) for e in pooled_rows])
-                cands = [(int(c["branch"]), int(c["side"]), int(c["patch_id"]), np.asarray(c["h"]))
-                         for c in (r["cands"] or [])]
-                train = r["split"] == "train"
-                g = grads.setdefault(key, tr.zeros_like(p))
-                bag, inst, probs, G, dh = tr.slide_step(p, spec, int(r["y"]), pooled, cands, g, train)
-                c = [float(G[b] @ pooled[b]) for b in range(len(pooled))]
-                add(kind="slide", fold=key, slide_id=r["slide_id"], split=r["split"], y=int(r["y"]), bag_loss=bag,
-                    inst_loss=inst, probs=probs.tolist(), G=G.ravel().tolist(), c=c,
-                    a_max=[float(e["a_max"]) for e in pooled_rows], a_sumexp=[float(e["a_sumexp"]) for e in pooled_rows])
-                if train:
-                    for pid, d in dh.items():
-                        add(kind="dh", fold=key, slide_id=r["slide_id"], patch_id=int(pid), vec=np.asarray(d).tolist())
-        for key, g in grads.items():
-            add(kind="grad", fold=key, vec=tr.flatten(g, lay[key]).tolist())
-        if out["kind"]:
-            yield pa.RecordBatch.from_pydict(out, schema=pa_schema)
-
-    return run
-
-
-def _backward_pass(params: dict[int, dict], spec: tr.MilSpec, lay):
-    pa_schema = _pa_schema(GRAD_SCHEMA)
-    K = spec.n_branches
-
-    def run(batches):
+                _, top, sums, vectors = merge_states(row["states"])
+                pooled = vectors / sums[:, None]
+                own = grads.setdefault(key, tr.zeros_like(p))
+                bag, inst, probs, G, dh = tr.slide_step(
+                    p, spec, row["y"], pooled, _best_candidates(row["states"], spec.k_sample), own, train
+                )
+                yield {
+                    "fold": key, "slide_id": row["slide_id"], "y": row["y"], "split": row["split"], "bag_loss": bag, "inst_loss": inst,
+                    "probs": probs, "G": G.ravel(), "c": (G * pooled).sum(axis=1), "a_max": top, "a_sumexp": sums,
+                    "dh": [{"patch_id": i, "vec": d} for i, d in dh.items()] if train else [],
+                }
+        for key, own in grads.items():
+            yield {"fold": key, "vec": tr.flatten(own, layouts[key])}
+
+    return stage
+
+
+def _pieces(grads: dict[int, dict], layouts) -> Iterator[dict]:
+    for key, own in grads.items():
+        vec = tr.flatten(own, layouts[key])
+        for piece, start in enumerate(range(0, len(vec), PIECE)):
+            yield {"fold": key, "piece": piece, "vec": vec[start : start + PIECE]}
+
+
+def _backward_stage(params: dict[int, dict], spec: tr.MilSpec, layouts):
+    def stage(batches):
         grads: dict[int, dict] = {}
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            x_all = list_to_matrix(batch.column("features"))
-            pids = batch.column("patch_id").to_numpy()
-            for _, rows, ctx in _slide_groups(batch, "ctx"):
-                x, pg = x_all[rows], pids[rows]
-                for e in ctx:
-                    key = e["key"]
-                    if key not in params:
-                        continue
-                    p = params[key]
+            for row in _rows(batch):
+                x = _features(row)
+                for e in row["sent"]:
+                    p = params[e["key"]]
                     cache = tr.forward(p, x, spec.gated)
-                    h, a = cache["h"], cache["a"]
-                    G = np.asarray(e["G"]).reshape(K, h.shape[1])
-                    alpha = np.exp(a - np.asarray(e["a_max"])) / np.asarray(e["a_sumexp"])
-                    da = alpha * (h @ G.T - np.asarray(e["c"]))
+                    h = cache["h"]
+                    G = np.asarray(e["G"]).reshape(spec.n_branches, -1)
+                    alpha = np.exp(cache["a"] - np.asarray(e["a_max"])) / np.asarray(e["a_sumexp"])
                     dh = alpha @ G
-                    if e["dh"]:
-                        where = {int(pid): i for i, pid in enumerate(pg)}
-                        for item in e["dh"]:
-                            i = where.get(int(item["patch_id"]))
-                            if i is not None:
-                                dh[i] += np.asarray(item["vec"])
-                    g = grads.setdefault(key, tr.zeros_like(p))
-                    tr.backward(p, cache, dh, da, g, spec.gated)
-        if grads:
-            keys = list(grads)
-            yield pa.RecordBatch.from_pydict(
-                {"fold": keys, "vec": [tr.flatten(grads[k], lay[k]).tolist() for k in keys]}, schema=pa_schema
-            )
-
-    return run
+                    for item in e["dh"]:
+                        dh[row["patch_ids"] == item["patch_id"]] += np.asarray(item["vec"])
+                    own = grads.setdefault(e["key"], tr.zeros_like(p))
+                    tr.backward(p, cache, dh, alpha * (h @ G.T - np.asarray(e["c"])), own, spec.gated)
+        yield from _pieces(grads, layouts)
+
+    return stage
+
+
+def _sum_gradients(pieces: DataFrame, sizes: dict[int, int]) -> dict[int, np.ndarray]:
+    """One vector per model: the only thing of an epoch, besides its metrics, that reaches the driver."""
+    arrow = to_arrow_schema(T.StructType.fromDDL(GRADIENTS))
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.sum([v.values.to_numpy() for v in table.column("vec")], axis=0)
+        return pa.Table.from_pylist([{"fold": table["fold"][0].as_py(), "piece": table["piece"][0].as_py(), "vec": total}], schema=arrow)
+
+    out: dict[int, np.ndarray] = {}
+    for row in pieces.groupBy("fold", "piece").applyInArrow(add, GRADIENTS).collect():
+        start = row["piece"] * PIECE
+        out.setdefault(row["fold"], np.zeros(sizes[row["fold"]]))[start : start + len(row["vec"])] = row["vec"]
+    return out
+
+
+def score_slides(data: DataFrame, params: dict[int, dict], spec: tr.MilSpec) -> DataFrame:
+    """Per model and slide: losses and probabilities, stored. ``data``: stored blocks with ``y`` and ``roles``.
+
+    Rows without a slide carry the gradients of the heads.
+    """
+    layouts = {k: tr.layout(p) for k, p in params.items()}
+    if spec.kind == "max_instance":
+        best = _run(data, BEST_PATCHES, _best_patch_stage(params, spec)).groupBy("fold", "slide_id", "y", "split").agg(
+            F.max_by("x", F.struct(F.col("score"), -F.col("patch_id"))).alias("x")
+        )
+        return store_step(_run(best, SLIDES, _max_instance_stage(params, spec, layouts)), "training")
+    states = _run(data, STATES, _forward_stage(params, spec)).groupBy("fold", "slide_id", "y", "split").agg(
+        F.collect_list(F.struct("n", "m", "s", "v", "cands")).alias("states")
+    )
+    return store_step(_run(states, SLIDES, _slide_stage(params, spec, layouts)), "training")
+
+
+def gradients(data: DataFrame, slides: DataFrame, params: dict[int, dict], spec: tr.MilSpec) -> dict[int, np.ndarray]:
+    """Summed gradient of every model over its training slides, from the rows of ``score_slides``."""
+    layouts = {k: tr.layout(p) for k, p in params.items()}
+    sizes = {k: sum(int(np.prod(s)) for _, s in lay) for k, lay in layouts.items()}
+    heads = slides.filter("slide_id is null").select("fold", "vec")
+    total = _run(heads, GRADIENTS, lambda batches: (
+        {"fold": r["fold"], "piece": piece, "vec": r["vec"][start : start + PIECE]}
+        for b in batches for r in b.to_pylist() for piece, start in enumerate(range(0, len(r["vec"]), PIECE))
+    ))
+    if spec.kind != "max_instance":
+        sent = slides.filter("slide_id is not null and split = 'train'").groupBy("slide_id").agg(
+            F.collect_list(F.struct(F.col("fold").alias("key"), "G", "c", "a_max", "a_sumexp", "dh")).alias("sent")
+        )
+        parts = data.select("slide_id", "part").join(sent, "slide_id")
+        rows = data.join(parts, ["slide_id", "part"]).select("patch_ids", "x", "sent")
+        total = total.unionByName(_run(rows, GRADIENTS, _backward_stage(params, spec, layouts)))
+    return _sum_gradients(total, sizes)
+
+
+def slide_metrics(slides: DataFrame, n_classes: int) -> list[dict]:
+    """Per model and split: slides, mean losses, error and the share of each class that is predicted right (null without any)."""
+    hit = (F.array_position("probs", F.array_max("probs")) - 1 == F.col("y")).cast("double")
+    return [r.asDict() for r in slides.filter("slide_id is not null").groupBy("fold", "split").agg(
+        F.count("*").alias("n_slides"), F.avg("bag_loss").alias("bag_loss"), F.avg("inst_loss").alias("inst_loss"),
+        (1 - F.avg(hit)).alias("error"), F.array(*[F.avg(F.when(F.col("y") == c, hit)) for c in range(n_classes)]).alias("class_acc"),
+    ).collect()]
+
+
+def slide_auc(slides: DataFrame, keys: list[str], n_classes: int) -> DataFrame:
+    """ROC area of class 1 for two classes, else the mean area of each class against the rest."""
+    scores = slides.select(*keys, "y", F.posexplode("probs").alias("class", "score"))
+    if n_classes == 2:
+        scores = scores.filter(F.col("class") == 1)
+    areas = pairwise_auc(scores, [*keys, "class"], "score", F.col("y") == F.col("class"))
+    return areas.groupBy(*keys).agg(F.avg("auc").alias("auc"))
+
+
+def _add_auc(history: list[dict], epochs: list[DataFrame], n_classes: int) -> None:
+    """The areas of all epochs in one job."""
+    rows = None
+    for epoch, slides in enumerate(epochs):
+        own = slides.filter("slide_id is not null").select(F.lit(epoch).alias("epoch"), "fold", "split", "y", "probs")
+        rows = own if rows is None else rows.unionByName(own)
+    areas = {(r.epoch, r.fold, r.split): r.auc for r in slide_auc(rows, ["epoch", "fold", "split"], n_classes).collect()} if rows else {}
+    for row in history:
+        row["auc"] = areas.get((row["epoch"], row["fold"], row["split"]))
 
 
 def fit(
@@ -246,229 +323,137 @@ def fit(
     learning rates (a grid search); losses and model family come from ``spec``.
     Returns the best-epoch weights per key and the per-epoch history.
     """
-    spark = bags.sparkSession
-    checkpoint_root(spark)
     specs = specs or {k: spec for k in keys}
     lrs = lr if isinstance(lr, dict) else {k: lr for k in keys}
     params = {k: tr.init_params(specs[k], seed + k) for k in keys}
-    lays = {k: tr.layout(params[k]) for k in keys}
-    sizes = {k: sum(int(np.prod(s)) for _, s in lays[k]) for k in keys}
+    layouts = {k: tr.layout(params[k]) for k in keys}
+    sizes = {k: sum(int(np.prod(s)) for _, s in layouts[k]) for k in keys}
     if sum(sizes.values()) > MAX_MODEL_VALUES:
         raise ValueError("models exceed the broadcast bound")
     opt = {k: tr.Adam(sizes[k], lrs[k], weight_decay) for k in keys}
-    theta = {k: tr.flatten(params[k], lays[k]) for k in keys}
-    roles = roles.checkpoint()
-    data = bags.join(roles, "slide_id").select("slide_id", "patch_id", "features", "y", "roles").checkpoint()
-    labels = roles.select("slide_id", "y", F.explode("roles").alias("r")).select(
-        "slide_id", "y", F.col("r.key").alias("fold"), F.col("r.split").alias("split")
-    ).checkpoint()
-    n_train = {r["fold"]: r["n"] for r in labels.filter("split = 'train'").groupBy("fold").agg(F.count("*").alias("n")).collect()}
-    result = FitResult(params={k: tr.unflatten(theta[k].copy(), lays[k]) for k in keys})
+    theta = {k: tr.flatten(params[k], layouts[k]) for k in keys}
+    result = FitResult(params={k: tr.unflatten(theta[k].copy(), layouts[k]) for k in keys})
     best_loss = {k: None for k in keys}
     counter = {k: 0 for k in keys}
-    active = list(keys)
-    step = _max_instance_epoch if spec.kind == "max_instance" else _attention_epoch
-    for epoch in range(epochs):
-        current = {k: tr.unflatten(theta[k], lays[k]) for k in active}
-        grads, metrics = step(data, labels, current, spec, lays, sizes)
-        for m in metrics:
-            m["epoch"] = epoch
-            result.history.append(m)
-        val = {m["fold"]: m["bag_loss"] for m in metrics if m["split"] == "val"}
-        for k in list(active):
-            theta_before = theta[k].copy()
-            if k in grads and n_train.get(k):
-                theta[k] = opt[k].step(theta[k], grads[k] / n_train[k])
-            loss = val.get(k)
-            if loss is None:
-                continue
-            if best_loss[k] is None or loss <= best_loss[k]:
-                best_loss[k] = loss
-                counter[k] = 0
-                result.best_epoch[k] = epoch
-                result.params[k] = tr.unflatten(theta_before, lays[k])
-            else:
-                counter[k] += 1
-                if counter[k] >= patience and epoch > stop_epoch:
-                    active.remove(k)
-        if not active:
-            break
+    active, stored = list(keys), []
+    with training_data(bags, roles) as data:
+        for epoch in range(epochs):
+            current = {k: tr.unflatten(theta[k], layouts[k]) for k in active}
+            slides = score_slides(data, current, spec)
+            stored.append(slides)
+            grads = gradients(data, slides, current, spec)
+            metrics = [m | {"epoch": epoch} for m in slide_metrics(slides, spec.n_classes)]
+            result.history += metrics
+            val = {m["fold"]: m["bag_loss"] for m in metrics if m["split"] == "val"}
+            n_train = {m["fold"]: m["n_slides"] for m in metrics if m["split"] == "train"}
+            for k in list(active):
+                theta_before = theta[k].copy()
+                if k in grads and n_train.get(k):
+                    theta[k] = opt[k].step(theta[k], grads[k] / n_train[k])
+                loss = val.get(k)
+                if loss is None:
+                    continue
+                if best_loss[k] is None or loss <= best_loss[k]:
+                    best_loss[k] = loss
+                    counter[k] = 0
+                    result.best_epoch[k] = epoch
+                    result.params[k] = tr.unflatten(theta_before, layouts[k])
+                else:
+                    counter[k] += 1
+                    if counter[k] >= patience and epoch > stop_epoch:
+                        active.remove(k)
+            if not active:
+                break
     for k in keys:
         if k not in result.best_epoch:
-            result.params[k] = tr.unflatten(theta[k], lays[k])
+            result.params[k] = tr.unflatten(theta[k], layouts[k])
+    _add_auc(result.history, stored, spec.n_classes)
     return result
 
 
-def _attention_epoch(data, labels, params, spec, lays, sizes):
-    slide_rows = _epoch_forward(data, labels, params, spec, lays).checkpoint()
-    grads = _epoch_backward(data, slide_rows, params, spec, lays, sizes)
-    return grads, _epoch_metrics(slide_rows)
-
-
-def _epoch_forward(data, labels, params, spec, lay):
-    partial = data.mapInArrow(_forward_pass(params, spec), PASS_A_SCHEMA)
-    partial = partial.checkpoint()
-    pooled = merge_pool_partials(partial.filter("kind = 'pool'").select("fold", "slide_id", "branch", "n", "m", "s", "v"))
-    per_slide = pooled.groupBy("fold", "slide_id").agg(
-        F.collect_list(F.struct("branch", "m", "a_max", "a_sumexp")).alias("pooled")
-    )
-    cands = partial.filter("kind = 'cand'")
-    k = spec.k_sample
-    ranked = None
-    for side, order in ((1, F.col("score").desc()), (0, F.col("score").asc())):
-        w = Window.partitionBy("fold", "slide_id", "branch").orderBy(order, "patch_id")
-        part = cands.filter(F.col("side") == side).withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
-        ranked = part if ranked is None else ranked.unionByName(part)
-    folds = list(params)
-    cand_lists = ranked.groupBy("fold", "slide_id").agg(F.collect_list(F.struct("branch", "side", "patch_id", "h")).alias("cands"))
-    ctx = per_slide.join(cand_lists, ["fold", "slide_id"], "left").join(labels, ["fold", "slide_id"])
-    ctx = ctx.filter(F.col("fold").isin(folds))
-    return ctx.select("fold", "slide_id", "split", "y", "pooled", "cands").mapInArrow(
-        _slide_stage(params, spec, lay), SLIDE_SCHEMA
-    )
-
-
-def _epoch_backward(data, slide_rows, params, spec, lay, sizes) -> dict[int, np.ndarray]:
-    train = slide_rows.filter((F.col("kind") == "slide") & (F.col("split") == "train"))
-    dh = slide_rows.filter(F.col("kind") == "dh").groupBy("fold", "slide_id").agg(
-        F.collect_list(F.struct("patch_id", "vec")).alias("dh")
-    )
-    ctx = train.join(dh, ["fold", "slide_id"], "left").groupBy("slide_id").agg(
-        F.collect_list(F.struct(F.col("fold").alias("key"), "G", "c", "a_max", "a_sumexp", "dh")).alias("ctx")
-    )
-    rows = data.join(ctx, "slide_id").select("slide_id", "patch_id", "features", "ctx")
-    per_task = rows.mapInArrow(_backward_pass(params, spec, lay), GRAD_SCHEMA)
-    head = slide_rows.filter(F.col("kind") == "grad").select("fold", "vec")
-    total = per_task.unionByName(head).select("fold", F.posexplode("vec").alias("i", "g")).groupBy("fold", "i").agg(
-        F.sum("g").alias("g")
-    )
-    return _collect_grads(total, sizes)
-
-
-def _collect_grads(total: DataFrame, sizes) -> dict[int, np.ndarray]:
-    """Summed gradients (fold, i, g) to one vector per key; bounded by the model sizes."""
-    out: dict[int, np.ndarray] = {}
-    for r in total.collect():
-        key = int(r["fold"])
-        out.setdefault(key, np.zeros(sizes[key]))[int(r["i"])] = r["g"]
-    return out
-
+def continue_training(
+    bags: DataFrame,
+    roles: DataFrame,
+    spec: tr.MilSpec,
+    params: dict[int, dict[str, np.ndarray]],
+    epochs: int,
+    lr: float = 1e-2,
+    momentum: float = 0.9,
+    weight_decay: float = 1e-5,
+) -> FitResult:
+    """Go on training saved models with full-batch momentum steps, without early stopping.
 
-def _epoch_metrics(slide_rows: DataFrame) -> list[dict]:
-    rows = slide_rows.filter(F.col("kind") == "slide")
-    agg = rows.groupBy("fold", "split").agg(
-        F.avg("bag_loss").alias("bag_loss"),
-        F.avg("inst_loss").alias("inst_loss"),
-        F.avg((F.array_position("probs", F.array_max("probs")) - 1 != F.col("y")).cast("double")).alias("error"),
-    )
-    binary = rows.filter(F.size("probs") == 2).select("fold", "split", F.col("probs")[1].alias("score"), "y")
-    auc = pairwise_auc(binary, ["fold", "split"], "score", F.col("y") == 1).select("fold", "split", "auc")
-    out = agg.join(auc, ["fold", "split"], "left")
-    return [r.asDict() for r in out.collect()]
+    ``bags`` and ``roles`` as for ``fit``; models without a training slide are left out. The history describes every model after each
+    update, with epochs counted from 1.
+    """
+    trained = {r[0] for r in roles.select(F.explode("roles").alias("r")).filter("r.split = 'train'").select("r.key").distinct().collect()}
+    layouts = {k: tr.layout(p) for k, p in params.items() if k in trained}
+    theta = {k: tr.flatten(params[k], layout) for k, layout in layouts.items()}
+    opt = {k: tr.Momentum(len(theta[k]), lr, momentum, weight_decay) for k in theta}
+    result = FitResult(params={k: params[k] for k in theta})
+    if not theta:
+        return result
+    with training_data(bags, roles) as data:
+        slides = score_slides(data, result.params, spec)
+        counts = {m["fold"]: m["n_slides"] for m in slide_metrics(slides, spec.n_classes) if m["split"] == "train"}
+        for epoch in range(1, epochs + 1):
+            grads = gradients(data, slides, result.params, spec)
+            theta = {k: opt[k].step(v, grads[k] / counts[k]) if k in counts else v for k, v in theta.items()}
+            result.params = {k: tr.unflatten(theta[k], layouts[k]) for k in theta}
+            slides = score_slides(data, result.params, spec)
+            result.history += [m | {"epoch": epoch} for m in slide_metrics(slides, spec.n_classes) if m["fold"] in counts]
+    return result
 
 
-def predict_with(params: dict[int, dict], spec: tr.MilSpec, data: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per (key, slide): probabilities and predicted class of the given weights
-    (the forward pass and slide stage of training, without gradients)."""
-    rows = _epoch_forward(data, labels, params, spec, {k: tr.layout(p) for k, p in params.items()})
-    return rows.filter(F.col("kind") == "slide").select(
+def predict_with(params: dict[int, dict], spec: tr.MilSpec, bags: DataFrame, roles: DataFrame) -> DataFrame:
+    """Per (key, slide): probabilities and predicted class of the given weights."""
+    rows = score_slides(pack_bags(bags).join(roles, "slide_id"), params, spec)
+    return rows.filter("slide_id is not null").select(
         "fold", "slide_id", "split", "y", "probs",
         (F.array_position("probs", F.array_max("probs")) - 1).cast("int").alias("y_hat"),
     )
 
 
+def _best_patch_stage(params: dict[int, dict], spec: tr.MilSpec):
+    """Per model, slide and block: the patch that scores highest (class 1 of two, else any class), ties to the smaller id."""
 
-MAX_CAND_SCHEMA = T.StructType([
-    T.StructField("fold", T.IntegerType()),
-    T.StructField("slide_id", T.StringType()),
-    T.StructField("score", T.DoubleType()),
-    T.StructField("patch_id", T.LongType()),
-    T.StructField("x", T.ArrayType(T.DoubleType())),
-])
-
-
-def _instance_score(p, x, gated):
-    """Per patch: class probabilities from the patch head and the selection score
-    (class-1 probability for two classes, the largest probability otherwise)."""
-    h = tr.forward(p, x, gated)["h"]
-    z = h @ p["head.w"].T + p["head.b"]
-    probs = softmax_rows(z)
-    return probs[:, 1] if probs.shape[1] == 2 else probs.max(axis=1)
-
-
-def _max_instance_candidates(params, spec):
-    pa_schema = _pa_schema(MAX_CAND_SCHEMA)
-
-    def run(batches):
-        best: dict = {}
+    def stage(batches):
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            pids = batch.column("patch_id").to_numpy()
-            x_all = list_to_matrix(batch.column("features"))
-            for slide, rows, roles in _slide_groups(batch, "roles"):
-                x, pg = x_all[rows], pids[rows]
-                for key in sorted({r["key"] for r in roles if r["key"] in params}):
-                    score = _instance_score(params[key], x, spec.gated)
-                    i = np.lexsort((pg, -score))[0]
-                    cur = best.get((key, slide))
-                    if cur is None or score[i] > cur[0] or (score[i] == cur[0] and pg[i] < cur[1]):
-                        best[(key, slide)] = (float(score[i]), int(pg[i]), x[i])
-        if best:
-            keys = list(best)
-            yield pa.RecordBatch.from_pydict({
-                "fold": [k for k, _ in keys], "slide_id": [s for _, s in keys],
-                "score": [best[k][0] for k in keys], "patch_id": [best[k][1] for k in keys],
-                "x": [best[k][2].tolist() for k in keys],
-            }, schema=pa_schema)
-
-    return run
-
-
-def _max_instance_stage(params, spec, lays):
-    pa_schema = _pa_schema(SLIDE_SCHEMA)
-
-    def run(batches):
+            for row in _rows(batch):
+                x, ids = _features(row), row["patch_ids"]
+                for role in row["roles"]:
+                    if role["key"] in params:
+                        p = params[role["key"]]
+                        probs = softmax_rows(tr.forward(p, x, spec.gated)["h"] @ p["head.w"].T + p["head.b"])
+                        score = probs[:, 1] if probs.shape[1] == 2 else probs.max(axis=1)
+                        i = np.lexsort((ids, -score))[0]
+                        yield {
+                            "fold": role["key"], "slide_id": row["slide_id"], "y": row["y"], "split": role["split"],
+                            "score": score[i], "patch_id": int(ids[i]), "x": x[i],
+                        }
+
+    return stage
+
+
+def _max_instance_stage(params: dict[int, dict], spec: tr.MilSpec, layouts):
+    def stage(batches):
         grads: dict = {}
-        out = {f.name: [] for f in SLIDE_SCHEMA.fields}
         for batch in batches:
-            for r in batch.to_pylist():
-                key = int(r["fold"])
-                p = params[key]
-                x = np.asarray(r["x"])[None, :]
-                cache = tr.forward(p, x, spec.gated)
+            for row in batch.to_pylist():
+                p = params[row["fold"]]
+                cache = tr.forward(p, np.asarray(row["x"])[None, :], spec.gated)
                 z = (cache["h"] @ p["head.w"].T + p["head.b"])[0]
-                loss, dz = tr.bag_loss_and_grad(z, int(r["y"]), spec.bag_loss)
-                probs = softmax_rows(z[None, :])[0]
-                if r["split"] == "train":
-                    g = grads.setdefault(key, tr.zeros_like(p))
-                    g["head.w"] += np.outer(dz, cache["h"][0])
-                    g["head.b"] += dz
-                    tr.backward(p, cache, (dz @ p["head.w"])[None, :], None, g, spec.gated)
-                row = {"kind": "slide", "fold": key, "slide_id": r["slide_id"], "split": r["split"], "y": int(r["y"]),
-                       "bag_loss": loss, "inst_loss": 0.0, "probs": probs.tolist()}
-                for name in out:
-                    out[name].append(row.get(name))
-        for key, g in grads.items():
-            row = {"kind": "grad", "fold": key, "vec": tr.flatten(g, lays[key]).tolist()}
-            for name in out:
-                out[name].append(row.get(name))
-        if out["kind"]:
-            yield pa.RecordBatch.from_pydict(out, schema=pa_schema)
-
-    return run
-
-
-def _max_instance_epoch(data, labels, params, spec, lays, sizes):
-    cands = data.mapInArrow(_max_instance_candidates(params, spec), MAX_CAND_SCHEMA)
-    best = cands.groupBy("fold", "slide_id").agg(
-        F.max_by(F.struct("patch_id", "x"), F.struct(F.col("score"), -F.col("patch_id"))).alias("_b")
-    )
-    rows = best.join(labels, ["fold", "slide_id"]).select(
-        "fold", "slide_id", "split", "y", F.col("_b.patch_id").alias("patch_id"), F.col("_b.x").alias("x")
-    )
-    slide_rows = rows.mapInArrow(_max_instance_stage(params, spec, lays), SLIDE_SCHEMA).checkpoint()
-    total = slide_rows.filter(F.col("kind") == "grad").select("fold", F.posexplode("vec").alias("i", "g")).groupBy(
-        "fold", "i"
-    ).agg(F.sum("g").alias("g"))
-    return _collect_grads(total, sizes), _epoch_metrics(slide_rows)
+                loss, dz = tr.bag_loss_and_grad(z, row["y"], spec.bag_loss)
+                if row["split"] == "train":
+                    own = grads.setdefault(row["fold"], tr.zeros_like(p))
+                    own["head.w"] += np.outer(dz, cache["h"][0])
+                    own["head.b"] += dz
+                    tr.backward(p, cache, (dz @ p["head.w"])[None, :], None, own, spec.gated)
+                yield {
+                    "fold": row["fold"], "slide_id": row["slide_id"], "y": row["y"], "split": row["split"], "bag_loss": loss,
+                    "inst_loss": 0.0, "probs": softmax_rows(z[None, :])[0],
+                }
+        for key, own in grads.items():
+            yield {"fold": key, "vec": tr.flatten(own, layouts[key])}
+
+    return stage

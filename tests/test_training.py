@@ -94,14 +94,10 @@ def test_distributed_gradient_equals_sum_of_bags(spark):
     spec = tr.MilSpec(kind="single", n_classes=2, in_dim=6, hidden=5, attn=4, k_sample=2)
     bags, roles = _planted(spark)
     p = tr.init_params(spec, 5)
-    lay = {0: tr.layout(p)}
-    size = {0: sum(int(np.prod(s)) for _, s in lay[0])}
-    data = bags.join(roles, "slide_id").repartition(3)
-    labels = roles.select("slide_id", "y", F.explode("roles").alias("r")).select(
-        "slide_id", "y", F.col("r.key").alias("fold"), F.col("r.split").alias("split")
-    )
-    grads, _ = fitting._attention_epoch(data, labels, {0: p}, spec, lay, size)
-    expected = np.zeros(size[0])
+    lay = tr.layout(p)
+    with fitting.training_data(bags.repartition(3), roles) as data:
+        grads = fitting.gradients(data, fitting.score_slides(data, {0: p}, spec), {0: p}, spec)
+    expected = np.zeros(sum(int(np.prod(s)) for _, s in lay))
     local = bags.toPandas()
     for (slide, y, r) in roles.collect():
         if r[0]["split"] != "train":
@@ -109,10 +105,56 @@ def test_distributed_gradient_equals_sum_of_bags(spark):
         g = local[local.slide_id == slide].sort_values("patch_id")
         x = np.stack(g.features.map(np.asarray))
         gr, _ = _bag_grad(p, spec, x, g.patch_id.values, y)
-        expected += tr.flatten(gr, lay[0])
+        expected += tr.flatten(gr, lay)
     np.testing.assert_allclose(grads[0], expected, atol=1e-9)
 
 
+def test_momentum_steps_match_a_plain_loop(spark):
+    spec = tr.MilSpec(kind="single", n_classes=2, in_dim=6, hidden=5, attn=4, inst_loss=False, bag_weight=1.0)
+    bags, roles = _planted(spark)
+    none = roles.select("slide_id", "y", F.expr("array(named_struct('key', 0, 'split', roles[0].split), named_struct('key', 1, 'split', 'val'))").alias("roles"))
+    start = {0: tr.init_params(spec, 5), 1: tr.init_params(spec, 6)}
+    result = fitting.continue_training(bags, none, spec, start, epochs=3, lr=0.05)
+
+    layout = tr.layout(start[0])
+    theta, velocity, local = tr.flatten(start[0], layout), 0.0, bags.toPandas()
+    slides = [(s, y, r[0]["split"], np.stack(local[local.slide_id == s].features.map(np.asarray))) for s, y, r in roles.collect()]
+    expected = {}
+    for epoch in (1, 2, 3):
+        p = tr.unflatten(theta, layout)
+        parts = [tr.flatten(_bag_grad(p, spec, x, np.arange(len(x)), y)[0], layout) for _, y, split, x in slides if split == "train"]
+        velocity = 0.9 * velocity + np.mean(parts, axis=0) + 1e-5 * theta
+        theta = theta - 0.05 * velocity
+        p = tr.unflatten(theta, layout)
+        for split in ("train", "val"):
+            own = [(y, x) for _, y, s, x in slides if s == split]
+            logits = [tr.head_logits(p, spec, softmax_rows(c["a"].T) @ c["h"]) for c in (tr.forward(p, x) for _, x in own)]
+            hits = np.array([int(z.argmax() == y) for z, (y, _) in zip(logits, own)])
+            of_class = [np.mean([h for h, (y, _) in zip(hits, own) if y == c]) for c in (0, 1)]
+            loss = np.mean([tr.bag_loss_and_grad(z, y)[0] for z, (y, _) in zip(logits, own)])
+            expected[epoch, split] = (len(own), loss, 1 - hits.mean(), *of_class)
+    np.testing.assert_allclose(tr.flatten(result.params[0], layout), theta, atol=1e-12)
+    assert set(result.params) == {0}, "a model without training slides is left out"
+    got = {(m["epoch"], m["split"]): (m["n_slides"], m["bag_loss"], m["error"], *m["class_acc"]) for m in result.history}
+    assert got.keys() == expected.keys()
+    for key, values in expected.items():
+        assert got[key] == pytest.approx(values), key
+
+
+def test_an_epoch_leaves_the_features_in_place(spark):
+    """Even without a broadcast, only the small slide rows are shuffled to the blocks."""
+    bags, roles = _planted(spark)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with fitting.training_data(bags, roles) as data:
+            parts = data.select("slide_id", "part").distinct()
+            plan = data.join(parts, ["slide_id", "part"]).select("x")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
 def test_learns_planted_signal(spark):
     spec = tr.MilSpec(kind="single", n_classes=2, in_dim=6, hidden=8, attn=4, k_sample=2)
     bags, roles = _planted(spark, n_slides=30)
