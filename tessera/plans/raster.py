@@ -285,6 +285,12 @@ RING_SCHEMA = T.StructType([
 
 
 def trace_region_outlines(spark: SparkSession, base: str) -> DataFrame:
+    """Outline and hole rings of every connected tissue region of the stored rasters' closed masks."""
+    rings = region_rings(_tiles(spark, base))
+    return rings.select("slide_id", "region_id", "ring_id", "is_hole", F.size("points").cast("int").alias("n_points"), "points")
+
+
+def region_rings(tiles: DataFrame) -> DataFrame:
     """Outline and hole rings of every connected tissue region of the closed mask,
     through border-pixel centres at the raster level; an island inside a hole is a
     region of its own. Regions are numbered by topmost, then leftmost, pixel; ring 0
@@ -292,9 +298,9 @@ def trace_region_outlines(spark: SparkSession, base: str) -> DataFrame:
 
     Holes are the 4-connected background regions that do not touch the raster edge;
     each is traced around from the region pixel just above its first pixel. Tracing
-    one region needs only its boundary pixels, grouped per region.
+    one region needs only its boundary pixels, grouped per region. Tiles may carry the
+    segmentation parameters of their slide.
     """
-    tiles = _tiles(spark, base)
     sizes = _raster_sizes(tiles)
     fg = rs.component_pieces(tiles, with_pixels=True, with_boundary=True).checkpoint()
     fg_labels = rs.stitched_labels(fg)
@@ -343,6 +349,5 @@ def trace_region_outlines(spark: SparkSession, base: str) -> DataFrame:
 
     rings = grouped.mapInPandas(trace, RING_SCHEMA)
     return rings.join(numbered.select("slide_id", "label", "region_id"), ["slide_id", "label"]).select(
-        "slide_id", "region_id", F.col("ring").alias("ring_id"), "is_hole",
-        F.size("points").cast("int").alias("n_points"), "points",
+        "slide_id", "region_id", F.col("ring").alias("ring_id"), "is_hole", "points"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from tessera.operators import render
+from tessera.operators import render, segmentation
 from tessera.plans import jobs
 from tessera.session import job_folder
 
@@ -78,3 +78,61 @@ def test_segmentation_follows_the_parameters_of_each_slide(spark, small, tmp_pat
     assert first and first | others == usual and not first & others
     assert patches("otsu", use_otsu=True) != usual
     assert patches("unpadded", use_padding=False) <= usual
+    open_holes = patches("open_holes", a_h=0, max_n_holes=10)
+    assert open_holes < patches("filled", max_n_holes=0), "patches centred in a hole are left out, unless holes are filled"
+
+
+def _square(x, y, side):
+    return [(x, y), (x + side, y), (x + side, y + side), (x, y + side)]
+
+
+def test_regions_and_holes_pass_their_limits(spark):
+    """At a downsample of 64, a reference patch has 64 raster pixels."""
+    rings = [
+        ("s", 0, 0, False, _square(0, 0, 40)), ("s", 0, 1, True, _square(2, 2, 10)), ("s", 0, 2, True, _square(20, 2, 12)),
+        ("s", 0, 3, True, _square(2, 20, 10)), ("s", 1, 0, False, _square(50, 50, 8)), ("s", 2, 0, False, _square(60, 0, 9)),
+        ("s", 3, 0, False, _square(80, 0, 20)), ("s", 3, 1, True, _square(80, 0, 20)),
+    ]
+    rings = spark.createDataFrame(rings, "slide_id string, region_id int, ring_id int, is_hole boolean, points array<struct<x:int,y:int>>")
+
+    def kept(a_t=1.0, a_h=1.0, holes=8, keep=(), exclude=()):
+        params = spark.createDataFrame(
+            [("s", a_t, a_h, holes, list(keep), list(exclude), 64.0, 64.0)],
+            "slide_id string, a_t double, a_h double, max_n_holes int, keep_ids array<int>, exclude_ids array<int>, ds_x double, ds_y double",
+        )
+        return {(r.region_id, r.ring_id) for r in segmentation.chosen_rings(rings, params).collect()}
+
+    first = {(0, 0), (0, 1), (0, 2), (0, 3)}
+    # Region 1 is exactly as large as the limit and region 3 is all hole.
+    assert kept() == first | {(2, 0)}
+    assert kept(holes=2) == first - {(0, 3)} | {(2, 0)}
+    assert kept(a_h=2.0) == {(0, 0), (0, 2), (2, 0)}
+    assert kept(a_t=1600 / 64) == set(), "all holes are taken off before a region is judged"
+    assert kept(keep=[1]) == {(2, 0)}, "numbers count the regions that are large enough"
+    assert kept(keep=[0, 1], exclude=[1]) == first
+
+
+def test_presets_are_compared_by_what_a_patching_run_would_keep(spark, small, tmp_path):
+    for table in ("raster_blocks", "slide_files"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{small}/{table}.parquet")
+    presets = spark.read.parquet(f"{small}/presets.parquet")
+    default = presets.filter("preset = 'default_fp'").withColumn("a_t", F.lit(0.0))
+    default.unionByName(default.withColumn("preset", F.lit("same"))).unionByName(
+        default.withColumns({"preset": F.lit("strict"), "a_t": F.lit(1e9)})
+    ).write.parquet(str(tmp_path / "presets.parquet"))
+    got = {(r.preset, r.slide_id): tuple(r)[2:] for r in jobs.compare_presets(spark, str(tmp_path)).collect()}
+    slides = {slide for _, slide in got}
+    assert len(got) == 3 * len(slides) > 0
+
+    plist = spark.createDataFrame([(s,) for s in slides], "slide_id string")
+    for field in spark.read.parquet(f"{small}/process_list.parquet").schema:
+        if field.name != "slide_id":
+            plist = plist.withColumn(field.name, F.lit(1 if field.name == "process" else None).cast(field.dataType))
+    plist.write.parquet(str(tmp_path / "process_list.parquet"))
+    coords, _ = jobs.segment_and_patch(spark, str(tmp_path), job_folder(spark, "compare_test"))
+    patches = {r.slide_id: r["count"] for r in coords.groupBy("slide_id").count().collect()}
+    assert patches
+    for slide in slides:
+        assert got["default_fp", slide] == got["same", slide]
+        assert got["default_fp", slide][4] == patches.get(slide, 0)
+        assert got["strict", slide][1:] == (0, 0, 0.0, 0)
