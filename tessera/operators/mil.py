@@ -5,13 +5,13 @@ projection, a gated attention network with one or more branches and linear
 heads), so its weights are size-checked and shipped to executors with the
 task closure. Patch features never leave the executors:
 
-* patches are laid out by slide in hash buckets sized by a row target, so a
-  very large slide is split over many tasks and duplicate patches meet in one
-  bucket (``layout_bags``);
+* repeated rows of a patch are found by their position, so that features are
+  scored where they lie (``distinct_patches``);
 * projection and attention run on Arrow batches with NumPy (``score_patches``);
 * the softmax-weighted pooling is computed as mergeable partial states
-  (running maximum, sum of exponentials, weighted sum) per bucket, and only
-  those partials are shuffled (``pool_bags``);
+  (running maximum, sum of exponentials, weighted sum) per task, in the same
+  pass that scores the patches, and only those partials and the narrow scores
+  are shuffled (``score_bags``);
 * slide heads run on the pooled rows (``predict_bags``).
 """
 
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.linalg import list_to_matrix, matrix_to_list, relu, sigmoid, softmax_rows
+from tessera.session import store_step
+from tessera.sources.tables import ORDER_COLS
 
 # Upper bound on model values brought to the Spark driver and shipped to tasks.
 MAX_MODEL_VALUES = 20_000_000
@@ -121,6 +123,18 @@ def load_models(weights: DataFrame, run_id: str, folds=None) -> dict[int, MilMod
     return models
 
 
+def distinct_patches(features: DataFrame) -> DataFrame:
+    """One row per ``patch_id`` without moving the features.
+
+    ``features`` carries the table-order columns of ``read_ordered``, which are dropped. Only ids and positions are compared; the
+    positions of the surplus rows, usually few, are then left out of the scan.
+    """
+    places = features.select("patch_id", F.struct(*ORDER_COLS).alias("at"))
+    first = places.groupBy("patch_id").agg(F.min("at").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    surplus = places.join(first, "patch_id").filter("at <> first").select("at.*")
+    return features.join(surplus, list(ORDER_COLS), "left_anti").drop(*ORDER_COLS)
+
+
 def layout_bags(features: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Distinct patches laid out by slide in hash buckets of about ``bucket_rows`` patches.
 
@@ -146,7 +160,6 @@ def _score_schema(with_hidden: bool, with_instance: bool) -> T.StructType:
         T.StructField("slide_id", T.StringType(), True),
         T.StructField("x", T.IntegerType(), True),
         T.StructField("y", T.IntegerType(), True),
-        T.StructField("bucket", T.IntegerType(), True),
         T.StructField("a", T.ArrayType(T.DoubleType()), True),
     ]
     if with_hidden:
@@ -170,7 +183,7 @@ def score_patches(
     folds = sorted(models)
     attention = all(models[f].has("attn_c.w") for f in folds)
     schema = _score_schema(with_hidden, with_instance)
-    cols = patches.select("patch_id", "slide_id", "x", "y", "bucket", "features")
+    cols = patches.select("patch_id", "slide_id", "x", "y", "features")
 
     def run(batches):
         for batch in batches:
@@ -187,7 +200,6 @@ def score_patches(
                     batch.column("slide_id"),
                     batch.column("x"),
                     batch.column("y"),
-                    batch.column("bucket"),
                     matrix_to_list(a),
                 ]
                 if with_hidden:
@@ -215,9 +227,14 @@ def _arrow_type(dt):
     raise TypeError(dt)
 
 
-_PARTIAL_SCHEMA = T.StructType([
+# Rows of patches (``a``) and, with a ``branch``, of partial softmax states (``n``, ``m``, ``s``, ``v``).
+_BAG_SCHEMA = T.StructType([
     T.StructField("fold", T.IntegerType()),
     T.StructField("slide_id", T.StringType()),
+    T.StructField("patch_id", T.LongType()),
+    T.StructField("x", T.IntegerType()),
+    T.StructField("y", T.IntegerType()),
+    T.StructField("a", T.ArrayType(T.DoubleType())),
     T.StructField("branch", T.IntegerType()),
     T.StructField("n", T.LongType()),
     T.StructField("m", T.DoubleType()),
@@ -226,59 +243,64 @@ _PARTIAL_SCHEMA = T.StructType([
 ])
 
 
-def _pool_partials(batches):
-    """Per task: running softmax state per (fold, slide, branch)."""
-    state: dict[tuple, list] = {}
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        folds = batch.column("fold").to_numpy()
-        slides = np.asarray(batch.column("slide_id").to_pylist(), dtype=object)
-        a = list_to_matrix(batch.column("a"))
-        h = list_to_matrix(batch.column("h"))
-        keys = pd.MultiIndex.from_arrays([folds, slides])
-        codes, uniques = pd.factorize(keys)
-        for gi, key in enumerate(uniques):
-            rows = codes == gi
-            ag, hg = a[rows], h[rows]
-            mx = ag.max(axis=0)
-            e = np.exp(ag - mx)
-            s = e.sum(axis=0)
-            v = e.T @ hg
-            cur = state.get(key)
-            if cur is None:
-                state[key] = [int(rows.sum()), mx, s, v]
-            else:
-                n0, m0, s0, v0 = cur
-                m1 = np.maximum(m0, mx)
-                c0, c1 = np.exp(m0 - m1), np.exp(mx - m1)
-                state[key] = [n0 + int(rows.sum()), m1, s0 * c0 + s * c1, v0 * c0[:, None] + v * c1[:, None]]
-    if not state:
-        return
-    out = {name: [] for name in _PARTIAL_SCHEMA.names}
-    for (fold, slide), (n, m, s, v) in state.items():
-        for b in range(len(m)):
-            out["fold"].append(int(fold))
-            out["slide_id"].append(slide)
-            out["branch"].append(b)
-            out["n"].append(n)
-            out["m"].append(float(m[b]))
-            out["s"].append(float(s[b]))
-            out["v"].append(v[b].tolist())
-    yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-        pa.field(f.name, _arrow_type(f.dataType)) for f in _PARTIAL_SCHEMA.fields
-    ]))
-
-
-def pool_bags(scored: DataFrame) -> DataFrame:
-    """Attention pooling per (fold, slide, branch) from ``score_patches`` output.
-
-    Returns ``fold, slide_id, branch, n_patches, a_max, a_sumexp, m`` where
-    ``m = Σ softmax(a)·h`` and a patch's weight is ``exp(a − a_max) / a_sumexp``.
-    Only per-bucket partial states are shuffled.
+def _add_states(state: dict, fold: int, codes: np.ndarray, slides, a: np.ndarray, h: np.ndarray) -> None:
+    """Merge the patches of a batch into the running softmax state of their slides."""
+    order = np.argsort(codes, kind="stable")
+    starts = np.searchsorted(codes[order], np.arange(len(slides) + 1))
+    for slide, start, end in zip(slides, starts, starts[1:]):
+        rows = order[start:end]
+        ag = a[rows]
+        mx = ag.max(axis=0)
+        e = np.exp(ag - mx)
+        s, v = e.sum(axis=0), e.T @ h[rows]
+        if (fold, slide) in state:
+            n0, m0, s0, v0 = state[fold, slide]
+            m1 = np.maximum(m0, mx)
+            c0, c1 = np.exp(m0 - m1), np.exp(mx - m1)
+            state[fold, slide] = (n0 + len(rows), m1, s0 * c0 + s * c1, v0 * c0[:, None] + v * c1[:, None])
+        else:
+            state[fold, slide] = (len(rows), mx, s, v)
+
+
+def score_bags(patches: DataFrame, models: dict[int, MilModel], with_scores: bool = True) -> tuple[DataFrame | None, DataFrame]:
+    """Attention per patch and pooled embeddings per slide from one pass over distinct patches.
+
+    Returns the scores (``fold, slide_id, patch_id, x, y, a``; stored, so that nothing is scored twice) and, per fold, slide and
+    branch, ``n_patches, a_max, a_sumexp, m`` with ``m = Σ softmax(a)·h``; a patch's weight is ``exp(a − a_max) / a_sumexp``.
+    Without ``with_scores`` only the second is made.
     """
-    partials = scored.select("fold", "slide_id", "a", "h").mapInArrow(_pool_partials, _PARTIAL_SCHEMA)
-    return merge_pool_partials(partials)
+    schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in _BAG_SCHEMA.fields])
+
+    def run(batches):
+        state: dict[tuple, tuple] = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            codes, slides = pd.factorize(np.asarray(batch.column("slide_id").to_pylist(), dtype=object))
+            for fold in sorted(models):
+                model = models[fold]
+                h = model.hidden(list_to_matrix(batch.column("features"), model.in_dim))
+                a = model.attention(h)
+                _add_states(state, fold, codes, slides, a, h)
+                if with_scores:
+                    known = {c: batch.column(c) for c in ("slide_id", "patch_id", "x", "y")}
+                    known |= {"fold": pa.array(np.full(batch.num_rows, fold, dtype=np.int32)), "a": matrix_to_list(a)}
+                    yield pa.RecordBatch.from_arrays(
+                        [known[f.name] if f.name in known else pa.nulls(batch.num_rows, f.type) for f in schema], schema=schema
+                    )
+        rows = [
+            {"fold": fold, "slide_id": slide, "branch": b, "n": n, "m": m[b], "s": s[b], "v": v[b]}
+            for (fold, slide), (n, m, s, v) in state.items() for b in range(len(m))
+        ]
+        for start in range(0, len(rows), 10_000):
+            yield pa.RecordBatch.from_pylist(rows[start : start + 10_000], schema=schema)
+
+    found = patches.select("patch_id", "slide_id", "x", "y", "features").mapInArrow(run, _BAG_SCHEMA)
+    if not with_scores:
+        return None, merge_pool_partials(found.select("fold", "slide_id", "branch", "n", "m", "s", "v"))
+    found = store_step(found, "scored_bags")
+    scores = found.filter("branch is null").select("fold", "slide_id", "patch_id", "x", "y", "a")
+    return scores, merge_pool_partials(found.filter("branch is not null").select("fold", "slide_id", "branch", "n", "m", "s", "v"))
 
 
 def merge_pool_partials(partials: DataFrame) -> DataFrame:

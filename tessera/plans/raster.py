@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import raster as rs
+from tessera.operators.pixels import NORM_MEAN, NORM_STD
 from tessera.sources.tables import read_table
 
-# Per-channel normalisation constants (ImageNet mean and standard deviation, r, g, b).
-NORM_MEAN = (0.485, 0.456, 0.406)
-NORM_STD = (0.229, 0.224, 0.225)
 WHITE_SAT = 5
 BLACK_RGB = 40
 NEAR_BLACK = 20

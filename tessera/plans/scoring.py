@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.labels import BINARY_CLASSES, slide_labels
-from tessera.functions.ranking import average_ranks, pairwise_auc
+from tessera.functions.ranking import pairwise_auc
 from tessera.operators import mil
-from tessera.session import job_folder
+from tessera.session import job_folder, store_step
 from tessera.sources.tables import read_ordered, read_table
 
 BINARY_RUN = "r_bin"
@@ -24,8 +24,7 @@ SUBTYPE_RUN = "r_sub"
 
 
 def _bags(spark: SparkSession, base: str) -> DataFrame:
-    feats = read_table(spark, base, "patch_features", ["patch_id", "slide_id", "x", "y", "features"])
-    return mil.layout_bags(feats)
+    return mil.distinct_patches(read_ordered(spark, base, "patch_features", ["patch_id", "slide_id", "x", "y", "features"]))
 
 
 def _models(spark: SparkSession, base: str, run: str, folds=None):
@@ -53,28 +52,26 @@ def gated_attention_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def attention_weights(spark: SparkSession, base: str) -> DataFrame:
     """Softmax of the three-class model's attention over each slide's patches, per branch."""
-    _, scored = _scored(spark, base, SUBTYPE_RUN, [0])
-    pooled = mil.pool_bags(scored)
-    w = mil.attention_weights(scored, pooled)
+    w = mil.attention_weights(*mil.score_bags(_bags(spark, base), _models(spark, base, SUBTYPE_RUN, [0])))
     return w.select("patch_id", "slide_id", F.col("branch").cast("int"), "weight")
 
 
 def attention_pool(spark: SparkSession, base: str) -> DataFrame:
     """Attention-weighted slide embedding per branch of the three-class model."""
-    _, scored = _scored(spark, base, SUBTYPE_RUN, [0])
-    pooled = mil.pool_bags(scored)
+    _, pooled = mil.score_bags(_bags(spark, base), _models(spark, base, SUBTYPE_RUN, [0]), with_scores=False)
     return pooled.select("slide_id", F.col("branch").cast("int"), F.col("n_patches").cast("long"), "m")
 
 
-def _slide_predictions(spark, base, run, folds=None):
-    models, scored = _scored(spark, base, run, folds)
-    pooled = mil.pool_bags(scored)
-    return models, scored, pooled, mil.predict_bags(pooled, models)
+def _slide_predictions(spark, base, run, folds=None, with_scores=True):
+    """The attention of every patch (or None) and the predictions of every slide, from one pass over the features."""
+    models = _models(spark, base, run, folds)
+    scores, pooled = mil.score_bags(_bags(spark, base), models, with_scores)
+    return scores, mil.predict_bags(pooled, models)
 
 
 def predict_single_branch(spark: SparkSession, base: str) -> DataFrame:
     """Every fold of the binary model on every slide with patches."""
-    *_, preds = _slide_predictions(spark, base, BINARY_RUN)
+    _, preds = _slide_predictions(spark, base, BINARY_RUN, with_scores=False)
     return preds.select(
         "fold",
         "slide_id",
@@ -88,7 +85,7 @@ def predict_single_branch(spark: SparkSession, base: str) -> DataFrame:
 
 def predict_multi_branch(spark: SparkSession, base: str) -> DataFrame:
     """Every fold of the three-class model (one attention branch and head per class)."""
-    *_, preds = _slide_predictions(spark, base, SUBTYPE_RUN)
+    _, preds = _slide_predictions(spark, base, SUBTYPE_RUN, with_scores=False)
     return preds.select(
         "fold",
         "slide_id",
@@ -99,7 +96,7 @@ def predict_multi_branch(spark: SparkSession, base: str) -> DataFrame:
 
 def attention_map(spark: SparkSession, base: str) -> DataFrame:
     """Raw attention of each patch from the branch of its slide's predicted class."""
-    _, scored, _, preds = _slide_predictions(spark, base, SUBTYPE_RUN, [0])
+    scored, preds = _slide_predictions(spark, base, SUBTYPE_RUN, [0])
     joined = scored.join(preds.select("fold", "slide_id", "y_hat"), ["fold", "slide_id"])
     return joined.select(
         "patch_id", "slide_id", "x", "y", "y_hat", F.element_at("a", F.col("y_hat") + 1).alias("score")
@@ -109,26 +106,26 @@ def attention_map(spark: SparkSession, base: str) -> DataFrame:
 def slide_explanation_top5(spark: SparkSession, base: str) -> DataFrame:
     """Predicted class of the binary model and the five highest-attention patches per slide.
 
-    Percentiles are average ascending ranks of the raw attention inside the
-    slide; the top five are chosen with a per-slide row limit, which Spark
-    applies before the shuffle.
+    The five are chosen with a per-slide row limit, which Spark applies before the shuffle. Only they are
+    ranked: their percentile is 100 × the average ascending rank, from the slide's scores below and equal to theirs.
     """
-    _, scored, _, preds = _slide_predictions(spark, base, BINARY_RUN, [0])
+    scored, preds = _slide_predictions(spark, base, BINARY_RUN, [0])
     scores = scored.select("slide_id", "patch_id", "x", "y", F.col("a")[0].alias("score"))
-    ranked = average_ranks(scores, ["slide_id"], "score")
     order = Window.partitionBy("slide_id").orderBy(F.col("score").desc(), F.col("patch_id"))
-    top = ranked.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= 5)
-    out = top.join(preds.select("slide_id", "y_hat", F.col("probs")[1].alias("p_1")), "slide_id")
+    top = store_step(scores.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= 5), "top_patches")
+    # All scores above the fifth are among the five, so counting those that reach it is enough.
+    chosen = top.groupBy("slide_id").agg(F.min("score").alias("least"))
+    sizes = scores.join(chosen, "slide_id").groupBy("slide_id").agg(
+        F.count("*").alias("n"), F.count_if(F.col("score") == F.col("least")).alias("n_least")
+    )
+    same = Window.partitionBy("slide_id", "score")
+    above = F.rank().over(Window.partitionBy("slide_id").orderBy(F.col("score").desc())) - 1
+    tied = F.when(F.col("score") == F.col("least"), F.col("n_least")).otherwise(F.count("*").over(same))
+    ranked = top.join(chosen, "slide_id").join(sizes, "slide_id").withColumn("avg_rank", F.col("n") - above - (tied - 1) / 2)
+    out = ranked.join(preds.select("slide_id", "y_hat", F.col("probs")[1].alias("p_1")), "slide_id")
     return out.select(
-        "slide_id",
-        F.col("rank").cast("int"),
-        "y_hat",
-        "p_1",
-        "patch_id",
-        "x",
-        "y",
-        "score",
-        (100.0 * F.col("avg_rank") / F.col("group_n")).alias("pct"),
+        "slide_id", F.col("rank").cast("int"), "y_hat", "p_1", "patch_id", "x", "y", "score",
+        (100.0 * F.col("avg_rank") / F.col("n")).alias("pct"),
     )
 
 
@@ -262,7 +259,7 @@ def evaluate_fold_models(spark: SparkSession, base: str) -> DataFrame:
     Writes the predictions partitioned by fold and one summary row per fold
     (slides, binary ROC area of p_1, accuracy), and returns the predictions.
     """
-    *_, preds = _slide_predictions(spark, base, BINARY_RUN)
+    _, preds = _slide_predictions(spark, base, BINARY_RUN, with_scores=False)
     labels = slide_labels(read_ordered(spark, base, "cohort", ["case_id", "slide_id", "label"]), BINARY_CLASSES)
     joined = preds.join(labels.select("slide_id", F.col("label").alias("y")), "slide_id")
     rows = joined.select(
