@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.labels import SUBTYPE_NAMES
-from tessera.functions.ranking import join_on, pairwise_auc
+from tessera.functions.ranking import join_on, pairwise_auc, prefix_sums, row_ranks
 from tessera.operators import training_log
 from tessera.sources.tables import read_ordered, read_table
 
@@ -111,6 +111,58 @@ FROM g LEFT JOIN pairs USING (g1, g2, g3)
 """
 
 
+def roc_corners(scores: DataFrame, keys: list[str]) -> DataFrame:
+    """Corner points of the ROC curve of every group in ``keys``, from ``score`` and ``positive``.
+
+    Points run from (0, 0), which has no threshold, to (1, 1) by falling threshold; those on the straight line between their neighbours are
+    left out. Groups with one kind of rows only give nothing.
+    """
+    counts = scores.groupBy(*keys, "score").agg(F.count_if("positive").alias("up"), F.count_if(~F.col("positive")).alias("right"))
+    steps = prefix_sums(counts, keys, [-F.col("score")], {"_up": F.col("up"), "_right": F.col("right"), "_place": F.lit(1)}).filter(
+        (F.col("_up_total") > 0) & (F.col("_right_total") > 0)
+    )
+    # A point is a corner unless the curve leaves it in the direction in which it came.
+    following = steps.select(
+        *keys, (F.col("_place_before") - 1).alias("_place_before"), F.col("up").alias("next_up"), F.col("right").alias("next_right")
+    )
+    bends = join_on(steps, following, [*keys, "_place_before"], "left").filter(
+        F.col("next_up").isNull() | (F.col("up") * F.col("next_right") != F.col("right") * F.col("next_up"))
+    )
+    corners = row_ranks(bends.select(
+        *keys, "score", ((F.col("_right_before") + F.col("right")) / F.col("_right_total")).alias("fpr"),
+        ((F.col("_up_before") + F.col("up")) / F.col("_up_total")).alias("tpr"),
+    ), keys, [-F.col("score")])
+    points = corners.select(*keys, F.col("rank").cast("int").alias("point"), F.col("score").alias("threshold"), "fpr", "tpr")
+    start = {"point": F.lit(0), "threshold": F.lit(None).cast("double"), "fpr": F.lit(0.0), "tpr": F.lit(0.0)}
+    return points.unionByName(points.filter("point = 1").withColumns(start))
+
+
+def roc_curves(spark: SparkSession, base: str) -> DataFrame:
+    """Corner points of every fold's ROC curves: class 1 of the binary run, each class of the other against the rest."""
+    p = _predictions(spark, base).dropDuplicates(["run_id", "fold", "slide_id"])
+    each = p.select("run_id", "fold", "split", "y", F.posexplode("probs").alias("class", "score"), F.size("probs").alias("n"))
+    each = each.filter((F.col("n") > 2) | ((F.col("class") == 1) & F.col("y").isin(0, 1)))
+    return roc_corners(each.withColumn("positive", F.col("y") == F.col("class")), ["run_id", "fold", "split", "class"])
+
+
+ROC_CURVES_SQL = r"""
+WITH p AS (
+  SELECT run_id, fold, split, c::INTEGER AS class, probs[c + 1] AS s, (y = c)::INT AS pos
+  FROM slide_predictions, range(len(probs)) t(c) WHERE len(probs) > 2 OR (c = 1 AND y IN (0, 1))
+), d AS (
+  SELECT run_id, fold, split, class, s, sum(pos) AS up, sum(1 - pos) AS rt FROM p GROUP BY ALL
+), c AS (
+  SELECT *, sum(up) OVER w AS tp, sum(rt) OVER w AS fp, lead(up) OVER o AS nup, lead(rt) OVER o AS nrt,
+         sum(up) OVER g AS np, sum(rt) OVER g AS nn
+  FROM d WINDOW g AS (PARTITION BY run_id, fold, split, class), o AS (PARTITION BY run_id, fold, split, class ORDER BY s DESC),
+                w AS (PARTITION BY run_id, fold, split, class ORDER BY s DESC ROWS UNBOUNDED PRECEDING)
+), k AS (SELECT * FROM c WHERE np > 0 AND nn > 0 AND (nup IS NULL OR up * nrt <> rt * nup))
+SELECT run_id, fold, split, class, (row_number() OVER (PARTITION BY run_id, fold, split, class ORDER BY s DESC))::INTEGER AS point,
+       s AS threshold, fp / nn AS fpr, tp / np AS tpr FROM k
+UNION ALL SELECT DISTINCT run_id, fold, split, class, 0, NULL, 0.0, 0.0 FROM k
+"""
+
+
 def _one_vs_rest(p: DataFrame, group_cols, classes_col="_classes") -> DataFrame:
     rows = p.select(*group_cols, "y", "probs", F.explode(classes_col).alias("class"))
     rows = rows.select(*group_cols, "class", F.element_at("probs", F.col("class") + 1).alias("score"), "y")

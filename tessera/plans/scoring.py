@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.labels import BINARY_CLASSES, slide_labels
+from tessera.functions.labels import BINARY_CLASSES, SUBTYPE_CLASSES, class_of, majority_case_labels, slide_labels
 from tessera.functions.ranking import pairwise_auc
-from tessera.operators import mil
+from tessera.operators import geometry as geo
+from tessera.operators import mil, tiling
+from tessera.plans.annotations import annotation_rings
 from tessera.session import job_folder, store_step
-from tessera.sources.tables import read_ordered, read_table
+from tessera.sources.tables import ORDER_COLS, read_ordered, read_table
 
 BINARY_RUN = "r_bin"
 SUBTYPE_RUN = "r_sub"
@@ -279,3 +281,70 @@ def evaluate_fold_models(spark: SparkSession, base: str) -> DataFrame:
     )
     acc.join(auc.select("fold", "auc"), "fold", "left").write.mode("overwrite").parquet(f"{out}/summary")
     return stored.select("fold", "slide_id", "y", "y_hat", "p_0", "p_1")
+
+
+def evaluate_cases(spark: SparkSession, base: str) -> DataFrame:
+    """Patient-level evaluation of the three-class fold models: all slides of a held-out case are one bag.
+
+    A slide belongs to the case of its last validly labelled row, else of its last row. A case counts in a fold if the saved
+    predictions hold out all its labelled slides there; it is a test case if they all are test slides. Writes one summary row per fold and
+    split and returns one row per fold and case.
+    """
+    cohort = read_ordered(spark, base, "cohort", ["case_id", "slide_id", "label"])
+    labelled = slide_labels(cohort, SUBTYPE_CLASSES)
+    place = F.struct(class_of("label", SUBTYPE_CLASSES).isNotNull(), *[F.col(c) for c in ORDER_COLS])
+    owners = cohort.groupBy("slide_id").agg(F.max_by("case_id", place).alias("case_id"))
+    predicted = read_table(spark, base, "slide_predictions", ["run_id", "fold", "slide_id", "split"]).filter(
+        F.col("run_id") == SUBTYPE_RUN
+    ).select("fold", "slide_id", "split").distinct()
+    cases = majority_case_labels(labelled)
+    held_out = store_step(
+        labelled.join(predicted, "slide_id").groupBy("fold", "case_id").agg(
+            F.count_distinct("slide_id").alias("n"), F.when(F.bool_and(F.col("split") == "test"), "test").otherwise("val").alias("split")
+        ).join(cases, "case_id").filter("n = n_slides").select("fold", "case_id", "split", F.col("label").alias("y")),
+        "held_out_cases",
+    )
+    patches = _bags(spark, base).join(owners.join(held_out.select("case_id").distinct(), "case_id", "left_semi"), "slide_id")
+    counts = patches.groupBy("case_id").agg(F.count_distinct("slide_id").alias("n_slides"))
+    models = _models(spark, base, SUBTYPE_RUN)
+    _, pooled = mil.score_bags(patches.drop("slide_id").withColumnRenamed("case_id", "slide_id"), models, with_scores=False)
+    scored = mil.predict_bags(pooled, models).withColumnRenamed("slide_id", "case_id")
+    rows = store_step(
+        held_out.join(scored, ["fold", "case_id"]).join(counts, "case_id").select(
+            "fold", "case_id", "split", "n_slides", "n_patches", "y", "y_hat", *[F.col("probs")[c].alias(f"p_{c}") for c in range(3)]
+        ),
+        "case_evaluation",
+    )
+    each = rows.select("fold", "split", "y", F.posexplode(F.array("p_0", "p_1", "p_2")).alias("class", "score"))
+    areas = pairwise_auc(each, ["fold", "split", "class"], "score", F.col("y") == F.col("class")).groupBy("fold", "split").agg(
+        F.avg("auc").alias("auc")
+    )
+    summary = rows.groupBy("fold", "split").agg(
+        F.count("*").alias("n_cases"), F.avg((F.col("y") == F.col("y_hat")).cast("double")).alias("accuracy")
+    )
+    summary.join(areas, ["fold", "split"], "left").write.parquet(f"{job_folder(spark, 'case_evaluation')}/summary")
+    return rows
+
+
+def attention_in_annotations(spark: SparkSession, base: str) -> DataFrame:
+    """How well the binary model's attention separates patches inside drawn outlines from those outside, per annotated slide.
+
+    A patch is inside when its centre lies in or on any ring. ``auc`` is the share of pairs in which the inside patch has the
+    higher score, ties counting half. Patches lie on the 256 px grid, so their centres share rows.
+    """
+    half = tiling.PATCH // 2
+    rings = annotation_rings(spark, base).select(
+        "slide_id", F.lit(0).alias("region_id"), F.struct("annot_id", "rank").alias("ring_id"), "points"
+    )
+    annotated = rings.select("slide_id").distinct()
+    patches = _bags(spark, base).join(annotated, "slide_id", "left_semi")
+    scores, _ = mil.score_bags(patches, _models(spark, base, BINARY_RUN, [0]))
+    centres = scores.select(
+        "slide_id", F.lit(0).alias("region_id"), "patch_id", (F.col("x") + half).alias("px"), (F.col("y") + half).alias("py")
+    )
+    tests = geo.probe_rings(centres, geo.ring_edges(rings, tiling.PATCH, origin=half), ["patch_id"])
+    inside = tests.filter(F.col("on_edge") | F.col("inside")).select("patch_id", F.lit(True).alias("inside")).distinct()
+    marked = scores.select("slide_id", "patch_id", F.col("a")[0].alias("score")).join(inside, "patch_id", "left")
+    return pairwise_auc(marked, ["slide_id"], "score", F.coalesce("inside", F.lit(False))).select(
+        "slide_id", F.col("n_pos").alias("n_inside"), F.col("n_neg").alias("n_outside"), "auc"
+    )

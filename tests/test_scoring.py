@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from helpers import load
-from tessera.plans import scoring
+from tessera.plans import jobs, scoring
+from tessera.plans.annotations import annotation_rings
 
 
 def _model(base, run, fold):
@@ -187,3 +188,82 @@ def test_max_instance_multiclass(spark, small):
         best = min(((-p[i, c], grp.patch_id.values[i], c) for i in range(len(x)) for c in range(3)))
         assert got[slide].patch_id == best[1] and got[slide].y_hat == best[2]
         assert got[slide].prob == pytest.approx(-best[0], abs=1e-12)
+
+
+def test_cases_are_scored_as_one_bag(spark, tables):
+    cohort, preds = load(tables, "cohort"), load(tables, "slide_predictions")
+    classes = {"subtype_a": 0, "subtype_b": 1, "subtype_c": 2}
+    cohort["y"] = cohort.label.str.strip().str.lower().map(classes)
+    valid = cohort[cohort.y.notna()].drop_duplicates("slide_id", keep="last").set_index("slide_id")
+    owner = {**cohort.drop_duplicates("slide_id", keep="last").set_index("slide_id").case_id, **valid.case_id}
+    splits = {(r.fold, r.slide_id): r.split for r in preds[preds.run_id == "r_sub"].itertuples()}
+    bags = {slide: x for slide, _, x in _bags(tables)}
+    expected = {}
+    for fold in {f for f, _ in splits}:
+        t = _model(tables, "r_sub", fold)
+        for case, slides in valid.groupby("case_id"):
+            held = {splits.get((fold, s)) for s in slides.index}
+            own = [bags[s] for s in owner if owner[s] == case and s in bags]
+            if None in held or not own or not t:
+                continue
+            h, a = _forward(t, np.concatenate(own))
+            z = [_lin(t, f"head.{c}", _softmax(a[:, c]) @ h)[0] for c in range(3)]
+            votes = slides.y.value_counts()
+            y = int(min(votes[votes == votes.max()].index))
+            expected[fold, case] = ("test" if held == {"test"} else "val", len(own), len(h), y, int(np.argmax(z)), *_softmax(np.array(z)))
+    got = {(r.fold, r.case_id): tuple(r)[2:] for r in scoring.evaluate_cases(spark, tables).collect()}
+    assert got.keys() == expected.keys()
+    for key, row in expected.items():
+        assert got[key] == pytest.approx(row), key
+
+
+def _in_ring(x, y, ring):
+    """Inside by the even-odd rule, or on the ring."""
+    odd = False
+    for (x1, y1), (x2, y2) in zip(ring, ring[1:] + ring[:1]):
+        cross = (x2 - x1) * (y - y1) - (x - x1) * (y2 - y1)
+        if cross == 0 and min(x1, x2) <= x <= max(x1, x2) and min(y1, y2) <= y <= max(y1, y2):
+            return True
+        if (y1 > y) != (y2 > y) and x < x1 + (y - y1) * (x2 - x1) / (y2 - y1):
+            odd = not odd
+    return odd
+
+
+def test_attention_is_compared_inside_and_outside_annotations(spark, tables):
+    rings = {}
+    for r in annotation_rings(spark, tables).collect():
+        rings.setdefault(r.slide_id, []).append([(p.x, p.y) for p in r.points])
+    t = _model(tables, "r_bin", 0)
+    expected = {}
+    for slide, grp, x in _bags(tables):
+        if slide in rings:
+            a = _forward(t, x)[1][:, 0]
+            inside = np.array([any(_in_ring(px + 128, py + 128, ring) for ring in rings[slide]) for px, py in zip(grp.x, grp.y)])
+            high, low = a[inside][:, None], a[~inside]
+            auc = ((high > low) + (high == low) / 2).mean() if inside.any() and not inside.all() else None
+            expected[slide] = (inside.sum(), (~inside).sum(), auc)
+    got = {r.slide_id: tuple(r)[1:] for r in scoring.attention_in_annotations(spark, tables).collect()}
+    assert expected and got.keys() == expected.keys()
+    for slide, row in expected.items():
+        assert got[slide] == pytest.approx(row), slide
+
+
+def test_dense_patches_are_ranked_among_the_coarse_scores_of_the_same_model(spark, small):
+    t, dense = _model(small, "r_sub", 0), load(small, "dense_features")
+    listed = set(load(small, "process_list").slide_id)
+    got = {r.slide_id: r for r in jobs.explain_slides(spark, small).collect()}
+    checked = 0
+    for slide, _, x in _bags(small):
+        if slide not in listed:
+            continue
+        h, a = _forward(t, x)
+        y_hat = int(np.argmax([_lin(t, f"head.{c}", _softmax(a[:, c]) @ h)[0] for c in range(3)]))
+        assert got[slide].y_hat == y_hat and got[slide].n_patches == len(x)
+        own = dense[dense.slide_id == slide]
+        assert got[slide].n_dense == len(own)
+        if len(own):
+            score = _forward(t, np.stack(own.features.map(np.asarray)))[1][:, y_hat][:, None]
+            below, upto = (a[:, y_hat] < score).sum(axis=1), (a[:, y_hat] <= score).sum(axis=1)
+            assert got[slide].dense_mean_pct == pytest.approx((50 * (below + upto + (upto > below)) / len(x)).mean(), abs=0.5)
+            checked += 1
+    assert checked
