@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions.linalg import softmax_rows
 from tessera.operators import fit as fitting
 from tessera.operators import training as tr
+from tessera.plans import training
 
 
 def _bag_loss(p, spec, x, pids, y, cand_sel):
@@ -163,3 +164,38 @@ def test_learns_planted_signal(spark):
     assert train[-1]["bag_loss"] < train[0]["bag_loss"]
     val = [h for h in result.history if h["split"] == "val"]
     assert max(h["auc"] for h in val) >= 0.9
+
+
+def _kept_results(monkeypatch):
+    """Short trainings whose results can be looked at."""
+    results, fit = [], fitting.fit
+    monkeypatch.setattr(training, "EPOCHS", 3)
+    monkeypatch.setattr(fitting, "fit", lambda *args, **kwargs: results.append(fit(*args, **kwargs)) or results[-1])
+    return results
+
+
+def test_cross_validation_reports_the_best_epoch_of_each_fold(spark, small, monkeypatch):
+    results = _kept_results(monkeypatch)
+    got = {r.fold: r for r in training.train_cross_validate(spark, small).collect()}
+    rows = {(m["fold"], m["epoch"]): m for m in results[0].history if m["split"] == "val"}
+    assert got.keys() == {fold for fold, _ in rows} == results[0].best_epoch.keys()
+    for fold, r in got.items():
+        losses = {epoch: m["bag_loss"] for (f, epoch), m in rows.items() if f == fold}
+        assert losses[r.best_epoch] == min(losses.values())
+        best = rows[fold, r.best_epoch]
+        assert (r.val_acc, r.val_auc) == pytest.approx((1 - best["error"], best["auc"]))
+
+
+def test_grid_search_ranks_by_the_mean_best_loss(spark, small, monkeypatch):
+    results = _kept_results(monkeypatch)
+    monkeypatch.setattr(training, "GRID", [(4, 2, 0.0), (6, 3, 0.05)])
+    got = {r.hidden: r for r in training.grid_search_configs(spark, small).collect()}
+    means = {}
+    for place, hidden in enumerate((4, 6)):
+        losses = {}
+        for m in results[0].history:
+            if m["split"] == "val" and m["fold"] // training.N_FOLDS == place:
+                losses[m["fold"]] = min(m["bag_loss"], losses.get(m["fold"], np.inf))
+        means[hidden] = np.mean(list(losses.values()))
+        assert got[hidden].mean_best_loss == pytest.approx(means[hidden]) and got[hidden].n_folds == len(losses)
+    assert [got[h]["rank"] for h in sorted(means, key=means.get)] == [1, 2]
