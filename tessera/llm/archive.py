@@ -68,12 +68,19 @@ def write_archive(records: DataFrame, folder: str, date: str = "1970-01-01T00:00
     narrow.join(first, "digest").select("digest", header.alias("header")).write.parquet(f"{folder}/headers")
 
 
+def header_field(name: str, value: str) -> Column:
+    """What the group in the pattern ``value`` finds in the header field ``name``; null without it. Fields begin at the start of a line, so
+    that an address which holds the text of a field isn't taken for one."""
+    found = F.regexp_extract("header", rf"\r\n{name}: {value}\r\n", 1)
+    return F.when(found != "", found)
+
+
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record: its exact ``header`` block, its full ``payload`` and ``intact``, whether the payload
     still has the digest that it is stored under and the one in the header."""
     headers, payloads = spark.read.parquet(f"{folder}/headers"), spark.read.parquet(f"{folder}/payloads")
     joined = headers.join(payloads, "digest", "left")
-    named = F.regexp_extract("header", r"WARC-Payload-Digest: sha1:(\w+)", 1)
+    named = header_field("WARC-Payload-Digest", r"sha1:(\w+)")
     intact = (F.sha2("payload", 256) == F.col("digest")) & (base32_sha1(F.col("payload")) == named)
     return joined.select("header", "payload", F.coalesce(intact, F.lit(False)).alias("intact"))
 
@@ -86,15 +93,11 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
         F.col("page_id").alias("record_id"), F.col("url").alias("uri"), F.col("html").cast("binary").alias("payload")
     ), folder)
 
-    def field(pattern: str) -> Column:
-        found = F.regexp_extract("header", pattern, 1)
-        return F.when(found != "", found)
-
     return read_archive(spark, folder).select(
-        field(r"WARC-Record-ID: <urn:record:(-?\d+)>").cast("long").alias("page_id"),
+        header_field("WARC-Record-ID", r"<urn:record:(-?\d+)>").cast("long").alias("page_id"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         base32_sha1(F.col("payload")).alias("payload_digest"),
-        field(r"WARC-Type: (\w+)").alias("record_type"),
-        field(r"WARC-Refers-To: <urn:record:(-?\d+)>").cast("long").alias("refers_to"),
+        header_field("WARC-Type", r"(\w+)").alias("record_type"),
+        header_field("WARC-Refers-To", r"<urn:record:(-?\d+)>").cast("long").alias("refers_to"),
         "intact",
     )

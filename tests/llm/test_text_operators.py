@@ -187,6 +187,14 @@ def test_archive_returns_every_record(spark, tmp_path):
     assert "\r\nX: y" not in revisit
 
 
+def test_addresses_that_hold_header_text_are_no_headers(spark, tmp_path):
+    urls = [None, "http://a/?WARC-Refers-To: <urn:record:9>", "http://b/\r\nWARC-Payload-Digest: sha1:AAAA\r\n", "http://c/\u2028WARC-Type: revisit"]
+    rows = [(k, url, f"page {k % 3}") for k, url in enumerate(urls)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = {r.page_id: (r.record_type, r.refers_to, r.payload_bytes, r.intact) for r in archive.archived_pages(spark, str(tmp_path)).collect()}
+    assert got == {k: ("response", None, 6, True) for k in range(3)} | {3: ("revisit", 0, 6, True)}
+
+
 def test_mixture_meets_all_targets(spark, docs, empty):
     cells = [("a", "en", "x", 900), ("a", "de", "x", 50), ("b", "en", "y", 40), ("b", "de", "x", 10), (None, "en", "x", 30), ("b", None, "y", 0)]
     temperatures = {"source": 0.5, "lang": 0.3, "topic": 1.0}
