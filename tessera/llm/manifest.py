@@ -133,7 +133,9 @@ def _climb(runs: DataFrame, nodes: DataFrame) -> DataFrame:
     before = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, "-1")
     try:
-        return store_step(spark.sql(CLIMB_SQL, runs=runs, nodes=nodes, place=TOP - 1), "manifest")
+        # The query returns the rows of all its steps, of which most are filtered out; their many partitions are joined.
+        climbed = spark.sql(CLIMB_SQL, runs=runs, nodes=nodes, place=TOP - 1).coalesce(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return store_step(climbed, "manifest")
     finally:
         spark.conf.set(ROW_LIMIT, before)
 
