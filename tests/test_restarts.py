@@ -62,3 +62,16 @@ def test_large_slide_is_written_by_several_tasks(spark, tmp_path):
             assert stored.count() == 200_000 and stored.select("id").distinct().count() == 200_000
     finally:
         spark.conf.set(key, before)
+
+
+def test_gathered_slides_are_written_where_they_are(spark, tmp_path):
+    """Neither a shuffle nor a sort, and only the slides at hand are replaced."""
+    path = f"{tmp_path}/store"
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    for slides, value in ((("a", "b"), 1), (("b", "c"), 2)):
+        rows = spark.createDataFrame([(s, value, i) for i in range(5) for s in slides], "slide_id string, v int, i int")
+        write_slides(rows.coalesce(1), path, gathered=True)
+    got = sorted((r.slide_id, r.v, r.i) for r in read_slides(spark, path).collect())
+    assert got == [(s, v, i) for s, v in (("a", 1), ("b", 2), ("c", 2)) for i in range(5)]
+    assert spark.conf.get(key) == before
