@@ -110,6 +110,36 @@ def test_distributed_gradient_equals_sum_of_bags(spark):
     np.testing.assert_allclose(grads[0], expected, atol=1e-9)
 
 
+def test_stages_hand_on_long_rows_early(spark, monkeypatch):
+    """A stage doesn't collect the arrays of its whole task before it passes them on."""
+    monkeypatch.setattr(fitting, "VALUES_HELD", 50)
+    rows = ({"x": np.zeros(20)} for _ in range(9))
+    seen = []
+
+    class Plan:
+        def mapInArrow(self, stage, schema):
+            seen.extend(batch.num_rows for batch in stage(iter(())))
+
+    fitting._run(Plan(), "x array<double>", lambda batches: rows)
+    assert seen == [3, 3, 3]
+
+
+def test_candidates_are_the_best_over_all_blocks():
+    rng = np.random.default_rng(2)
+    a, ids, k = rng.integers(0, 6, size=(40, 2)).astype(float), rng.permutation(40), 4
+    blocks = [np.arange(0, 3), np.arange(3, 20), np.arange(20, 40)]
+    found = [[(b, rows[low], rows[high]) for b, high, low in tr.instance_candidates(a[rows], ids[rows], k)] for rows in blocks]
+    order = [(b, i) for own in found for b, low, high in own for i in (*low, *high)]
+    places = np.array([i for _, i in order])
+    best = fitting._best_candidates(
+        np.array([len(rows) for rows in blocks]), ids[places], np.array([a[i, b] for b, i in order]), ids[places] * 1.0, k, 2
+    )
+    expected = [
+        (b, side, i, [float(i)]) for b in (0, 1) for side in (0, 1) for _, i in sorted((-v if side else v, i) for v, i in zip(a[:, b], ids))[:k]
+    ]
+    assert [(b, side, i, list(h)) for b, side, i, h in best] == expected
+
+
 def test_momentum_steps_match_a_plain_loop(spark):
     spec = tr.MilSpec(kind="single", n_classes=2, in_dim=6, hidden=5, attn=4, inst_loss=False, bag_weight=1.0)
     bags, roles = _planted(spark)
