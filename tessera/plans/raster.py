@@ -20,6 +20,8 @@ NEAR_WHITE = 220
 BLACK_SHARE = 0.05
 WHITE_SHARE = 0.2
 CROP = 48
+# Rows that a task holds before it hands them on.
+ROWS_HELD = 32_768
 
 
 def _tiles(spark, base):
@@ -27,15 +29,20 @@ def _tiles(spark, base):
 
 
 def _per_tile(tiles: DataFrame, fn, schema: T.StructType) -> DataFrame:
-    """Apply ``fn(row, rgb) -> DataFrame`` to every tile in Arrow batches."""
+    """Apply ``fn(row, rgb) -> DataFrame`` to every tile in Arrow batches. A tile can give a row for each pixel, so rows are
+    handed on as soon as there are ``ROWS_HELD``."""
 
     def run(frames):
         for pdf in frames:
-            parts = []
+            parts, held = [], 0
             for r in pdf.itertuples(index=False):
                 out = fn(r, rs.tile_rgb(r.data, int(r.w), int(r.h)))
                 if len(out):
                     parts.append(out)
+                    held += len(out)
+                if held >= ROWS_HELD:
+                    yield pd.concat(parts, ignore_index=True)
+                    parts, held = [], 0
             if parts:
                 yield pd.concat(parts, ignore_index=True)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import deque
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from helpers import load
@@ -195,3 +196,16 @@ def test_tile_filters_match_pixel_counts(spark, small):
         dark, light = (px < 20).all(axis=1).mean(), (px > 220).all(axis=1).mean()
         assert np.allclose([s.black_share, s.white_share], [dark, light]) and (s.black, s.white) == (dark > 0.05, light > 0.2)
         assert np.allclose([n.n_r, n.n_g, n.n_b], (means / 255 - [0.485, 0.456, 0.406]) / [0.229, 0.224, 0.225])
+
+
+def test_pixel_rows_are_handed_on_early():
+    """A stage that makes a row for each pixel doesn't collect the pixels of a whole batch of tiles."""
+    tiles = pd.DataFrame({"slide_id": "s", "bx": range(100), "by": 0, "w": 32, "h": 32, "data": [bytes(32 * 32 * 3)] * 100})
+    seen = []
+
+    class Tiles:
+        def mapInPandas(self, run, schema):
+            seen.extend(len(rows) for rows in run(iter([tiles])))
+
+    raster._per_tile(Tiles(), lambda r, rgb: pd.DataFrame({"bx": r.bx, "sat": rs.saturation(rgb).ravel()}), raster.SAT_SCHEMA)
+    assert sum(seen) == 100 * 32 * 32 and max(seen) <= raster.ROWS_HELD
