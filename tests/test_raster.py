@@ -209,3 +209,17 @@ def test_pixel_rows_are_handed_on_early():
 
     raster._per_tile(Tiles(), lambda r, rgb: pd.DataFrame({"bx": r.bx, "sat": rs.saturation(rgb).ravel()}), raster.SAT_SCHEMA)
     assert sum(seen) == 100 * 32 * 32 and max(seen) <= raster.ROWS_HELD
+
+
+def test_halved_pixels_are_handed_on_early(monkeypatch):
+    """Halving a raster also passes its rows on before a whole batch of tiles is done."""
+    tiles = pd.DataFrame({"slide_id": "s", "bx": range(300), "by": 0, "w": 32, "h": 32, "data": [bytes(32 * 32 * 3)] * 300})
+    seen = []
+
+    class Tiles:
+        def mapInPandas(self, run, schema):
+            seen.extend(len(rows) for rows in run(iter([tiles])))
+
+    monkeypatch.setattr(raster, "_tiles", lambda spark, base: Tiles())
+    raster.resize_raster(None, "")
+    assert sum(seen) == 300 * 16 * 16 and max(seen) <= raster.ROWS_HELD
