@@ -3,6 +3,8 @@ gradient against a single-machine sum, and learning on a planted signal."""
 
 from __future__ import annotations
 
+import dataclasses
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -110,6 +112,34 @@ def test_distributed_gradient_equals_sum_of_bags(spark):
     np.testing.assert_allclose(grads[0], expected, atol=1e-9)
 
 
+@pytest.mark.parametrize("spec", [
+    tr.MilSpec(kind="single", n_classes=2, in_dim=6, hidden=5, attn=4, k_sample=6),
+    tr.MilSpec(kind="multi", n_classes=3, in_dim=6, hidden=5, attn=4, k_sample=2, subtyping=True, bag_loss="svm"),
+    tr.MilSpec(kind="max_instance", n_classes=2, in_dim=6, hidden=5, inst_loss=False),
+])
+def test_whole_slides_learn_in_one_pass(spark, monkeypatch, spec):
+    """A slide in one block needs no exchange and no second pass, and gives what a slide of several blocks gives."""
+    bags, roles = _planted(spark)
+    other = dataclasses.replace(spec, hidden=7)
+    params = {0: tr.init_params(spec, 5), 1: tr.init_params(other, 6), 2: tr.init_params(spec, 7)}
+    roles = roles.withColumn("roles", F.expr("transform(array(0, 1, 2), k -> named_struct('key', k, 'split', roles[0].split))"))
+    found = []
+    for placed in (bags.repartition(3), bags.repartition("slide_id")):
+        if found:
+            for stage in ("_forward_stage", "_backward_stage", "_best_patch_stage"):
+                monkeypatch.delattr(fitting, stage)
+        with fitting.training_data(placed, roles) as data:
+            slides = fitting.score_slides(data, params, spec)
+            columns = ["fold", "slide_id", "split", "bag_loss", "inst_loss", "probs"]
+            found.append((slides.filter("slide_id is not null").select(columns).orderBy(columns).collect(), fitting.gradients(data, slides, params, spec)))
+    (divided, expected), (whole, got) = found
+    assert len(whole) == len(divided) == 72 and got.keys() == expected.keys() == {0, 1, 2}
+    for a, b in zip(divided, whole):
+        assert a[:3] == b[:3] and np.hstack(a[3:]) == pytest.approx(np.hstack(b[3:]), abs=1e-12)
+    for key in got:
+        np.testing.assert_allclose(got[key], expected[key], atol=1e-12)
+
+
 def test_stages_hand_on_long_rows_early(spark, monkeypatch):
     """A stage doesn't collect the arrays of its whole task before it passes them on."""
     monkeypatch.setattr(fitting, "VALUES_HELD", 50)
