@@ -216,6 +216,12 @@ def test_an_epoch_leaves_the_features_in_place(spark):
     assert "SortMergeJoin" in plan and "Exchange" not in plan
 
 
+def test_a_pass_is_dealt_out_in_small_tasks(spark):
+    bags, roles = _planted(spark)
+    with fitting.training_data(bags, roles) as data:
+        assert data.filter("whole").rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism
+
+
 def test_learns_planted_signal(spark):
     spec = tr.MilSpec(kind="single", n_classes=2, in_dim=6, hidden=8, attn=4, k_sample=2)
     bags, roles = _planted(spark, n_slides=30)
