@@ -6,6 +6,7 @@ from __future__ import annotations
 import dataclasses
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,6 +155,16 @@ def test_stages_hand_on_long_rows_early(spark, monkeypatch):
     assert seen == [3, 3, 3]
 
 
+def test_a_best_patch_does_not_keep_its_block():
+    """Thousands of such rows are held at once, and each would keep the features of a whole block."""
+    p = tr.init_params(tr.MilSpec(kind="max_instance", n_classes=2, in_dim=6, hidden=5, inst_loss=False), 1)
+    features = np.random.default_rng(0).normal(size=(30, 6))
+    block = {"slide_id": "s", "y": 1, "roles": [{"key": 0, "split": "train"}], "patch_ids": list(range(30)), "x": features.ravel().tolist()}
+    (row,) = fitting._best_patch_stage({0: p})([pa.RecordBatch.from_pylist([block])])
+    assert row["x"].base is None
+    np.testing.assert_array_equal(row["x"], features[row["patch_id"]])
+
+
 def test_candidates_are_the_best_over_all_blocks():
     rng = np.random.default_rng(2)
     a, ids, k = rng.integers(0, 6, size=(40, 2)).astype(float), rng.permutation(40), 4
