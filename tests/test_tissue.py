@@ -86,6 +86,13 @@ def test_patches_in_tissue_brute_force(spark, small):
         assert r.four_pt_hard == all(four)
 
 
+def test_candidates_are_not_shuffled(spark, small):
+    """Candidates are made after the last exchange; only ranges of columns are sent between tasks."""
+    plan = tissue.patches_in_tissue(spark, small)._jdf.queryExecution().executedPlan().toString()
+    after = plan[: plan.index("Generate")]
+    assert "Exchange" not in after and "Aggregate" not in after
+
+
 def test_exclude_holes_brute_force(spark, small):
     rings = load(small, "tissue_contours").drop_duplicates(["slide_id", "region_id", "ring_id"])
     got = tissue.exclude_holes(spark, small).toPandas()
