@@ -117,6 +117,16 @@ def test_tissue_mask_island_survives(spark):
     assert [(r.slide_id, r.n_tissue_cells) for r in got] == [("s", 100 - 36 + 4)]
 
 
+def test_cells_on_the_edge_of_a_hole_stay(spark):
+    """Painted cells come as one run for each side of a hole, whose edge runs through the centres of cells."""
+    rings = _rings(spark, [
+        (0, 0, [(0, 0), (2560, 0), (2560, 2560), (0, 2560)]),
+        (0, 1, [(640, 640), (1664, 640), (1664, 1664), (640, 1664)]),
+    ])
+    got = sorted((r.j, r.i0, r.i1) for r in tissue.tissue_runs(rings).collect())
+    assert got == sorted([(j, 0, 9) for j in (0, 1, 2, 6, 7, 8, 9)] + [(j, a, b) for j in (3, 4, 5) for a, b in ((0, 2), (6, 9))])
+
+
 @pytest.mark.parametrize("step,need_all", [(128, True), (256, False)])
 def test_range_containment_equals_probe_containment(spark, tables, step, need_all):
     from pyspark.sql import functions as F
