@@ -26,19 +26,21 @@ def test_heat_overlay_is_blended_and_in_range(spark, small):
     assert (got[["r", "g", "b"]].min(axis=1) >= int((1 - render.ALPHA) * 255)).all()
 
 
-def test_heat_overlay_keeps_the_cells_centred_in_tissue(spark, tables):
-    overlay = jobs.heat_overlay(spark, tables)
+def test_heat_overlay_keeps_the_cells_centred_in_tissue(spark, small):
+    overlay = jobs.heat_overlay(spark, small)
     plan = overlay._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[: plan.index("FlatMapGroupsInArrow")]  # cells stay where they are painted
-    runs = tissue.tissue_runs(tissue._rings(spark, tables)).toPandas()
+    runs = tissue.tissue_runs(tissue._rings(spark, small)).toPandas()
     painted = {(r.slide_id, r.j, i) for r in runs.itertuples() for i in range(r.i0, r.i1 + 1)}
-    sizes = jobs._view(spark, tables, heatmaps.HEAT_MAX_DOWNSAMPLE).toPandas()
-    grid = heatmaps.heat_grid(spark, tables).toPandas().merge(sizes, on="slide_id")
+    sizes = jobs._view(spark, small, heatmaps.HEAT_MAX_DOWNSAMPLE).toPandas()
+    grid = heatmaps.heat_grid(spark, small).toPandas().merge(sizes, on="slide_id")
     rows, columns = ((grid[c] + 0.5) * grid[f"{size}0"] / grid[size] // 256 for c, size in (("cy", "height"), ("cx", "width")))
     names = ["slide_id", "cx", "cy", "n", "heat"]
     want = grid[[cell in painted for cell in zip(grid.slide_id, rows.astype(int), columns.astype(int))]][names]
     got = overlay.toPandas()[names]
-    assert len(want) and sorted(map(tuple, got.values)) == sorted(map(tuple, want.values))
+    both = got.merge(want, on=names[:4])
+    assert len(got) == len(want) == len(both) > 0
+    assert np.allclose(both.heat_x, both.heat_y, rtol=0, atol=1e-12)  # values over a cell are added in any order
 
 
 def test_patch_pixels_drop_blank_patches(spark, small):
