@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import load
+from tessera.operators import geometry as geo
 from tessera.operators import tiling
 from tessera.plans import tissue
 
@@ -33,6 +35,12 @@ def test_triangle_containment(spark, size, expected):
     assert (~f.four_pt_hard | f.four_pt).all()
 
 
+def test_distinct_points_on_both_sides_of_zero(spark):
+    points = [(0, 0), (0, -1), (-1, 0), (-1, -1), (1, -1), (0, -1), (2**31 - 1, -(2**31)), (-(2**31), 2**31 - 1)]
+    counted = _rings(spark, [(0, 0, points)]).select(geo.distinct_point_count(F.col("points"))).first()
+    assert counted[0] == 7
+
+
 def test_repeated_closing_vertex_changes_nothing(spark):
     a = _flags(spark, [(0, 0, [(0, 0), (1024, 0), (0, 1024)])])
     b = _flags(spark, [(0, 0, [(0, 0), (1024, 0), (0, 1024), (0, 0)])])
@@ -129,8 +137,6 @@ def test_cells_on_the_edge_of_a_hole_stay(spark):
 
 @pytest.mark.parametrize("step,need_all", [(128, True), (256, False)])
 def test_range_containment_equals_probe_containment(spark, tables, step, need_all):
-    from pyspark.sql import functions as F
-
     rings = tissue._rings(spark, tables)
     offs = {k: v for k, v in tiling.four_point_offsets().items() if k != "c"}
     fast = set(map(tuple, tiling.kept_by_intervals(rings, step, offs, need_all).collect()))
